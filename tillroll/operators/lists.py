@@ -81,12 +81,15 @@ def adjust_multiset(df: DataFrame, keys: Sequence[str], base: str | None, add: s
     many times (rows pre-aggregated by variant).  Malformed tokens are
     dropped; unknown ids are kept for the caller's lookup join to remove.
     """
+    def tagged(delta: int):
+        # One-argument lambda: F.transform passes the element index to a second parameter.
+        return lambda i: F.struct(i.alias("_id"), F.lit(delta).alias("_delta"))
+
     parts = []
     for list_col, delta, distinct in ((base, 1, False), (add, 1, dedupe), (remove, -1, dedupe)):
         if list_col is None:
             continue
-        parts.append(F.transform(id_array(list_col, distinct),
-                                 lambda i, d=delta: F.struct(i.alias("_id"), F.lit(d).alias("_delta"))))
+        parts.append(F.transform(id_array(list_col, distinct), tagged(delta)))
     items = parts[0] if len(parts) == 1 else F.concat(*parts)
     w = F.col(weight) if weight else F.lit(1)
     exploded = (df.select(*keys, w.cast("bigint").alias("_w"), F.inline(items))
