@@ -38,3 +38,19 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     base = collections.Counter(tuple(r) for r in loyalty.member_rank(purchases, menu, members).collect())
     shuffled = loyalty.member_rank(purchases.repartition(13), menu, members.repartition(5))
     assert collections.Counter(tuple(r) for r in shuffled.collect()) == base
+
+
+@pytest.mark.parametrize("job", [jobs.order_labels, jobs.ingredient_lists, jobs.validate_order_lines],
+                         ids=["order_labels", "ingredient_lists", "validate_order_lines"])
+def test_large_lookup_path_gives_same_rows(spark, data_dir, job):
+    folder = f"{data_dir}/odd"
+    broadcast = collections.Counter(tuple(r) for r in job(spark, folder).collect())
+    spark.conf.set("spark.tillroll.broadcastMaxRows", "0")
+    try:
+        shuffled_df = job(spark, folder)
+        shuffled = collections.Counter(tuple(r) for r in shuffled_df.collect())
+        if job is not jobs.validate_order_lines:
+            assert "SortMergeJoin" in _plan(shuffled_df) or "ShuffledHashJoin" in _plan(shuffled_df)
+    finally:
+        spark.conf.unset("spark.tillroll.broadcastMaxRows")
+    assert shuffled == broadcast

@@ -1,0 +1,56 @@
+"""Size-checked broadcast joins.
+
+A derived lookup (distinct list variants, their labels) is usually tiny, but
+its size depends on the data.  Instead of hinting a broadcast blindly, the
+lookup is persisted, counted, and broadcast only when it holds at most
+``max_rows`` rows.  Above the bound it is released again and the caller
+takes a shuffle-join path instead.  A lost executor only drops cached
+blocks, which Spark recomputes from the (short) lineage.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_ROWS_CONF = "spark.tillroll.broadcastMaxRows"
+DEFAULT_MAX_ROWS = 200_000
+
+
+def broadcast_bound(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(MAX_ROWS_CONF, str(DEFAULT_MAX_ROWS)))
+
+
+def small_or_none(df: DataFrame, max_rows: int | None = None) -> DataFrame | None:
+    """The persisted ``df`` when it has at most ``max_rows`` rows, else None."""
+    bound = broadcast_bound(df) if max_rows is None else max_rows
+    materialised = df.persist()
+    if materialised.count() <= bound:
+        return materialised
+    materialised.unpersist()
+    return None
+
+
+def attach_by_variant(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], changed: Column,
+                      max_rows: int | None = None) -> DataFrame:
+    """Left-join ``lookup`` (keyed by ``keys``, NULL matching NULL) onto ``rows``.
+
+    ``changed`` marks the rows that can match; the others get NULL lookup
+    columns.  A small lookup is broadcast and joined in one pass over
+    ``rows``.  A large one is shuffle-joined to the changed rows only, so the
+    unchanged bulk - often one hot key - never enters the shuffle.
+    """
+    renamed = lookup.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                            *[c for c in lookup.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    values = [c for c in lookup.columns if c not in keys]
+    small = small_or_none(renamed, max_rows)
+    if small is not None:
+        return rows.join(F.broadcast(small), cond, "left").drop(*[f"_k_{k}" for k in keys])
+    matched = rows.where(changed).join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
+    unmatched = rows.where(~changed)
+    for c in values:
+        unmatched = unmatched.withColumn(c, F.lit(None).cast(lookup.schema[c].dataType))
+    return matched.unionByName(unmatched)

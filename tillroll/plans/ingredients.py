@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import adjust_multiset, decode_list, exploded_ids, list_mode, render_multiset
+from tillroll.operators import (adjust_multiset, attach_by_variant, decode_list, exploded_ids, list_mode,
+                                render_multiset)
 from tillroll.plans.orders import delivered_lines
 
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "order_time", "exclusions", "extras"]
@@ -26,14 +27,6 @@ def _unchanged() -> F.Column:
     return F.col("exclusions").isNull() & F.col("extras").isNull()
 
 
-def _join_variants(changed: DataFrame, variants: DataFrame, cols: list[str]) -> DataFrame:
-    """Left join on variant columns, NULL lists matching NULL lists."""
-    renamed = variants.select(*[F.col(c).alias(f"_v_{c}") for c in cols],
-                              *[c for c in variants.columns if c not in cols])
-    cond = [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in cols]
-    return changed.join(renamed, cond, "left").drop(*[f"_v_{c}" for c in cols])
-
-
 def recipe_names(recipes: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """Topping names of each named pizza in recipe order."""
     decoded = decode_list(recipes, "toppings", toppings, "topping_id", "topping_name", "name_list_of_ingredient")
@@ -52,16 +45,15 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """Every named line with ``<name>[ - Exclude <names>][ - Extra <names>]``."""
     named = lines.join(names, "pizza_id")
-    changed = named.where(~_unchanged())
-    pairs = changed.select("exclusions", "extras").distinct()
+    pairs = named.where(~_unchanged()).select("exclusions", "extras").distinct()
     pairs = decode_list(pairs, "exclusions", toppings, "topping_id", "topping_name", "_excl")
     pairs = decode_list(pairs, "extras", toppings, "topping_id", "topping_name", "_extra")
     suffix = F.concat(F.coalesce(F.concat(F.lit(" - Exclude "), F.col("_excl")), F.lit("")),
                       F.coalesce(F.concat(F.lit(" - Extra "), F.col("_extra")), F.lit("")))
     pairs = pairs.select("exclusions", "extras", suffix.alias("_suffix"))
-    labelled_changed = _join_variants(changed, pairs, ["exclusions", "extras"])
-    labelled = labelled_changed.unionByName(named.where(_unchanged()).withColumn("_suffix", F.lit("")))
-    return labelled.select(*LINE_COLUMNS, F.concat(F.col("pizza_name"), F.col("_suffix")).alias("order_item"))
+    labelled = attach_by_variant(named, pairs, ["exclusions", "extras"], ~_unchanged())
+    label = F.concat(F.col("pizza_name"), F.coalesce(F.col("_suffix"), F.lit("")))
+    return labelled.select(*LINE_COLUMNS, label.alias("order_item"))
 
 
 def _recipe_tokens(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -88,15 +80,13 @@ def ingredient_lists(lines: DataFrame, recipes: DataFrame, names: DataFrame, top
     """
     defaults = _default_lists(recipes, names, toppings)
     catalogued = lines.join(defaults, "pizza_id")
-    changed = catalogued.where(~_unchanged())
-    variants = (changed.select(*VARIANT).distinct()
+    variants = (catalogued.where(~_unchanged()).select(*VARIANT).distinct()
                 .join(recipes.select("pizza_id", "toppings"), "pizza_id"))
     net = adjust_multiset(variants, VARIANT, "toppings", "extras", "exclusions", dedupe=True,
                           id_col="topping_id", qty_col="_qty")
     kept = net.where(F.col("_qty") > 0).join(toppings, "topping_id")
     rendered = render_multiset(kept, VARIANT, "topping_name", "_qty", "_changed")
-    listed_changed = _join_variants(changed, rendered, VARIANT)
-    listed = listed_changed.unionByName(catalogued.where(_unchanged()).withColumn("_changed", F.lit(None).cast("string")))
+    listed = attach_by_variant(catalogued, rendered, VARIANT, ~_unchanged())
     text = F.concat(F.col("pizza_name"), F.lit(": "), F.coalesce(F.col("_changed"), F.col("_default")))
     return listed.select(*LINE_COLUMNS, text.alias("ingredient_list"))
 

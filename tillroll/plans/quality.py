@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.tokens import is_integer_token, list_tokens, token_id
+from tillroll.operators import attach_by_variant
 from tillroll.sources.store import TableStore
 
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
@@ -76,22 +77,18 @@ def classify_order_lines(lines: DataFrame, names: DataFrame, toppings: DataFrame
     """
     known_pizza = names.select("pizza_id", F.lit(True).alias("_named"))
     named = lines.join(known_pizza, "pizza_id", "left")
-    plain = named.where(F.col("exclusions").isNull() & F.col("extras").isNull())
-    changed = named.where(F.col("exclusions").isNotNull() | F.col("extras").isNotNull())
+    has_list = F.col("exclusions").isNotNull() | F.col("extras").isNotNull()
     status = _list_status(lines, toppings)
-    pairs = changed.select("exclusions", "extras").distinct()
+    pairs = lines.where(has_list).select("exclusions", "extras").distinct()
     excl = status.select(F.col("_list").alias("exclusions"), F.col("_bad").alias("_bad_x"),
                          F.col("_unknown").alias("_unk_x"))
     extra = status.select(F.col("_list").alias("extras"), F.col("_bad").alias("_bad_e"),
                           F.col("_unknown").alias("_unk_e"))
     pair_status = (pairs.join(excl, "exclusions", "left").join(extra, "extras", "left")
-                   .select(F.col("exclusions").alias("_p_excl"), F.col("extras").alias("_p_extra"),
+                   .select("exclusions", "extras",
                            (F.coalesce("_bad_x", F.lit(False)) | F.coalesce("_bad_e", F.lit(False))).alias("_bad"),
                            (F.coalesce("_unk_x", F.lit(False)) | F.coalesce("_unk_e", F.lit(False))).alias("_unknown")))
-    cond = [F.col("exclusions").eqNullSafe(F.col("_p_excl")), F.col("extras").eqNullSafe(F.col("_p_extra"))]
-    checked_changed = changed.join(pair_status, cond, "left").drop("_p_excl", "_p_extra")
-    checked = checked_changed.unionByName(
-        plain.withColumn("_bad", F.lit(False)).withColumn("_unknown", F.lit(False)))
+    checked = attach_by_variant(named, pair_status, ["exclusions", "extras"], has_list)
     reason = _first_reason((F.col("_named").isNull(), "unknown_pizza"), (F.col("_bad"), "bad_token"),
                            (F.col("_unknown"), "unknown_topping"))
     return checked.select(*LINE_COLUMNS, reason.alias("reason"))
