@@ -103,6 +103,11 @@ def member_cohort_weekly_spend(spark: SparkSession, folder: str) -> DataFrame:
     return loyalty.cohort_weekly_spend(purchases, members, menu_)
 
 
+def member_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    purchases, menu_, members = _diner(spark, folder)
+    return loyalty.member_monthly_spend(purchases, members, menu_).orderBy("month", "period")
+
+
 def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     return loyalty.approx_daily_customers(read_table(spark, folder, "diner_purchases"))
 
@@ -281,6 +286,10 @@ def runner_speed_trend(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.speed_trend(_deliveries(spark, folder))
 
 
+def courier_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.courier_daily_load(_deliveries(spark, folder))
+
+
 def runner_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     couriers, deliveries, lines, ratings_ = read_tables(
         spark, folder, "pizza_couriers", "pizza_deliveries", "pizza_order_lines", "runner_ratings")

@@ -214,3 +214,18 @@ def pickup_minute_quantiles(lines: DataFrame, deliveries: DataFrame, accuracy: i
     return (pickups.groupBy("runner_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("runner_id", "n", F.col("_q")[0].cast("bigint").alias("p50"),
                     F.col("_q")[1].cast("bigint").alias("p90")))
+
+
+def courier_daily_load(deliveries: DataFrame) -> DataFrame:
+    """Per courier and pickup day: orders handed over, delivered orders and delivered distance.
+
+    Rows without a pickup time have no day and are left out.  One aggregate
+    over (courier, day) - partial aggregation keeps even the busiest courier
+    spread across tasks.
+    """
+    delivered = F.col("cancellation").isNull()
+    return (deliveries.where(F.col("pickup_time").isNotNull())
+            .groupBy("runner_id", F.to_date("pickup_time").alias("pickup_date"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count(F.when(delivered, F.lit(1))).alias("delivered"),
+                 F.sum(F.when(delivered, F.col("distance"))).cast(DISTANCE_SUM).alias("distance_km")))

@@ -192,6 +192,24 @@ def cohort_weekly_spend(purchases: DataFrame, members: DataFrame, menu: DataFram
                  F.sum("price").cast(MONEY).alias("amount")))
 
 
+def member_monthly_spend(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+    """Members' spend, items and visit days per calendar month, split by before/after joining.
+
+    ``period`` is 'before' for purchases dated before the join date and
+    'member' from the join date on.  Unknown products and NULL prices add no
+    spend but still count as items and visits.
+    """
+    joined = (purchases.join(members, "customer_id")
+              .join(menu.select("product_id", "price"), "product_id", "left"))
+    period = F.when(F.col("order_date") < F.col("join_date"), F.lit("before")).otherwise(F.lit("member"))
+    month = F.trunc(F.col("order_date"), "month").alias("month")
+    return (joined.groupBy(month, period.alias("period"))
+            .agg(F.count_distinct("customer_id").alias("customers"),
+                 F.count(F.lit(1)).alias("items"),
+                 F.count_distinct("customer_id", "order_date").alias("visit_days"),
+                 F.sum("price").cast(MONEY).alias("amount")))
+
+
 def approx_daily_customers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers per purchase day (HyperLogLog++, ~1% standard error)."""
     return purchases.groupBy("order_date").agg(

@@ -101,7 +101,7 @@ def by_weekday(lines: DataFrame) -> DataFrame:
     """Distinct orders per weekday, Sunday first."""
     return (lines.groupBy(weekday_index("order_time").alias("_dow"), day_name("order_time").alias("day_name"))
             .agg(F.count_distinct("order_id").alias("count_order"))
-            .select("day_name", "count_order"))
+            .orderBy("_dow").select("day_name", "count_order"))
 
 
 def heatmap_weekday_hour(lines: DataFrame) -> DataFrame:
