@@ -2,21 +2,27 @@
 
 Purchases are item-grain with no line key: identical rows are separate
 items and always count.  Ids and names compare exactly (case and trailing
-spaces matter).  One customer can hold a large share of all purchases, so
-per-customer extremes and ranks are aggregates over (customer, date) rather
-than windows over a customer's raw rows.
+spaces matter).
+
+One customer can hold a large share of all purchases.  Joins with the
+members table therefore never take raw purchase rows: purchases are first
+counted per (customer, date, product) - partial aggregation collapses the
+hot customer map-side - and row-level reports join back on
+(customer, date), which spreads any customer over their purchase days.
+Per-customer extremes and ranks are aggregates or windows over those
+day-level rows, bounded by the calendar, not by data volume.
 """
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.operators import (asof_anchor, extreme_rows, first_per_group, flag_since_anchor,
-                                rank_within, rule_weighted_sum)
+                                rule_weighted_sum)
 
 MONEY = DecimalType(38, 2)
 # Points per currency unit, and the doubled rate for the named product.
@@ -32,6 +38,11 @@ def _menu_prices(menu: DataFrame) -> DataFrame:
     return menu.select("product_id", "product_name", "price")
 
 
+def _daily_items(purchases: DataFrame) -> DataFrame:
+    """Purchases counted per (customer, date, product): ``_n`` identical rows."""
+    return purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("_n"))
+
+
 def total_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Sum of menu prices per customer over purchases of known products."""
     return (purchases.select("customer_id", "product_id")
@@ -98,11 +109,12 @@ def last_before_join(purchases: DataFrame, members: DataFrame, menu: DataFrame)
 
 def pre_member_spend(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Item count and spend per member strictly before joining, highest spend first."""
-    before = (purchases.join(members, "customer_id")
+    before = (_daily_items(purchases).join(members, "customer_id")
               .where(F.col("order_date") < F.col("join_date"))
               .join(menu.select("product_id", "price"), "product_id"))
     return (before.groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("item_count"), F.sum("price").cast(MONEY).alias("amount_spent")))
+            .agg(F.sum("_n").cast("bigint").alias("item_count"),
+                 F.sum(F.col("price") * F.col("_n")).cast(MONEY).alias("amount_spent")))
 
 
 def points(purchases: DataFrame, menu: DataFrame, bonus_name: str = BONUS_PRODUCT_NAME) -> DataFrame:
@@ -115,17 +127,18 @@ def points(purchases: DataFrame, menu: DataFrame, bonus_name: str = BONUS_PRODUC
 
 
 def _promo_points(member_purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    priced = member_purchases.join(_menu_prices(menu), "product_id", "left")
+    priced = (member_purchases.join(_menu_prices(menu), "product_id", "left")
+              .withColumn("_amount", F.col("price") * F.col("_n")))
     days_in = F.datediff(F.col("order_date"), F.col("join_date"))
     rules = [(days_in.between(0, PROMO_DAYS - 1), BONUS_RATE),
              (F.col("product_id") == F.lit(PROMO_PRODUCT_ID), BONUS_RATE)]
-    out = rule_weighted_sum(priced, ["customer_id"], "price", rules, BASE_RATE, "jan_point")
+    out = rule_weighted_sum(priced, ["customer_id"], "_amount", rules, BASE_RATE, "jan_point")
     return out.withColumn("jan_point", F.col("jan_point").cast(MONEY))
 
 
 def promo_points(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Members' January points (any year): doubled in their first week and for product 2."""
-    january = purchases.where(F.month("order_date") == F.lit(1))
+    january = _daily_items(purchases.where(F.month("order_date") == F.lit(1)))
     return _promo_points(january.join(members, "customer_id"), menu)
 
 
@@ -133,7 +146,7 @@ def promo_points_for_year(purchases: DataFrame, members: DataFrame, menu: DataFr
                           year: int = 2023) -> DataFrame:
     """Members' points for January of one year; the date range reaches the Parquet scan."""
     first, last = datetime.date(year, 1, 1), datetime.date(year, 1, 31)
-    january = purchases.where(F.col("order_date").between(F.lit(first), F.lit(last)))
+    january = _daily_items(purchases.where(F.col("order_date").between(F.lit(first), F.lit(last))))
     return _promo_points(january.join(members, "customer_id"), menu)
 
 
@@ -147,49 +160,62 @@ def member_flag(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> Da
 def member_rank(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase with its flag and, for member-time rows, the rank of its date.
 
-    The rank counts the customer's earlier member-time rows (ties share a
-    rank, gaps follow).  It is computed on (customer, date) counts and joined
-    back, so the hottest customer contributes at most one row per date to
-    the window.
+    The rank is 1 plus the number of the customer's member-time rows on
+    earlier dates (ties share a rank, gaps follow).  Flag and rank are
+    computed once per (customer, date) - a running sum of row counts over the
+    customer's days - and joined back to the purchases on (customer, date).
     """
+    days = (purchases.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
+            .join(members.select("customer_id", "join_date"), "customer_id", "left"))
+    is_member = F.col("join_date").isNotNull() & (F.col("order_date") >= F.col("join_date"))
+    earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = days.select(
+        "customer_id", "order_date",
+        F.when(is_member, F.lit("Y")).otherwise(F.lit("N")).alias("member"),
+        F.when(is_member, F.lit(1) + F.coalesce(F.sum(F.when(is_member, F.col("_n"))).over(earlier), F.lit(0)))
+        .cast("int").alias("ranking"))
     priced = purchases.join(_menu_prices(menu), "product_id", "left")
-    flagged = flag_since_anchor(priced, members, "customer_id", "order_date", "join_date")
-    ranked = rank_within(flagged, ["customer_id"], "order_date", "ranking",
-                         where=F.col("member") == F.lit("Y"))
-    return ranked.select("customer_id", "order_date", "product_name", "price", "member", "ranking")
+    return (priced.join(ranked, ["customer_id", "order_date"], "left")
+            .select("customer_id", "order_date", "product_name", "price",
+                    F.coalesce(F.col("member"), F.lit("N")).alias("member"), "ranking"))
 
 
 def customer_profile(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """One row per purchasing customer: spend, visit days, points and membership.
 
-    Everything comes from one pass: purchases are priced (left join to the
-    menu), flagged against the join date, and aggregated once per customer.
+    Purchases are reduced to (customer, date, product) counts, priced and
+    flagged, summed per (customer, date), and then per customer - two
+    aggregations whose inputs shrink at every step.
     """
-    priced = purchases.join(_menu_prices(menu), "product_id", "left")
-    with_member = priced.join(members.select("customer_id", "join_date"), "customer_id", "left")
+    priced = (_daily_items(purchases).join(_menu_prices(menu), "product_id", "left")
+              .join(members.select("customer_id", "join_date"), "customer_id", "left"))
     rate = F.when(F.col("product_name") == F.lit(BONUS_PRODUCT_NAME), F.lit(BONUS_RATE)) \
         .otherwise(F.lit(BASE_RATE))
+    per_day = priced.groupBy("customer_id", "order_date", "join_date").agg(
+        F.sum(F.col("price") * F.col("_n")).alias("_spend"),
+        F.sum(F.col("price") * rate * F.col("_n")).alias("_points"))
     before = F.col("join_date").isNotNull() & (F.col("order_date") < F.col("join_date"))
-    return (with_member.groupBy("customer_id").agg(
-        F.sum("price").cast(MONEY).alias("total_amount"),
-        F.count_distinct("order_date").alias("number_of_day"),
-        F.sum(F.col("price") * rate).cast(MONEY).alias("total_point"),
+    return (per_day.groupBy("customer_id").agg(
+        F.sum("_spend").cast(MONEY).alias("total_amount"),
+        F.count(F.lit(1)).alias("number_of_day"),
+        F.sum("_points").cast(MONEY).alias("total_point"),
         F.when(F.max(F.col("join_date").isNotNull()), F.lit("Y")).otherwise(F.lit("N")).alias("is_member"),
         F.max("join_date").alias("join_date"),
-        F.sum(F.when(before, F.col("price"))).cast(MONEY).alias("pre_member_amount")))
+        F.sum(F.when(before, F.col("_spend"))).cast(MONEY).alias("pre_member_amount")))
 
 
 def cohort_weekly_spend(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Member spend by join-cohort week (Monday on or before joining) and weeks since joining."""
-    joined = (purchases.join(members, "customer_id")
+    joined = (_daily_items(purchases).join(members, "customer_id")
               .where(F.col("order_date") >= F.col("join_date"))
               .join(menu.select("product_id", "price"), "product_id", "left"))
     # Monday on or before the join date (dayofweek: Sunday=1 ... Saturday=7).
     cohort = F.date_sub(F.col("join_date"), F.pmod(F.dayofweek("join_date") + F.lit(5), F.lit(7)))
     offset = F.floor(F.datediff(F.col("order_date"), F.col("join_date")) / F.lit(7)).cast("int")
-    return (joined.groupBy(cohort.alias("cohort_week"), offset.alias("week_offset"))
-            .agg(F.count_distinct("customer_id").alias("customers"),
-                 F.sum("price").cast(MONEY).alias("amount")))
+    per_customer = (joined.groupBy(cohort.alias("cohort_week"), offset.alias("week_offset"), "customer_id")
+                    .agg(F.sum(F.col("price") * F.col("_n")).alias("_amount")))
+    return (per_customer.groupBy("cohort_week", "week_offset")
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("_amount").cast(MONEY).alias("amount")))
 
 
 def member_monthly_spend(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
@@ -199,15 +225,16 @@ def member_monthly_spend(purchases: DataFrame, members: DataFrame, menu: DataFra
     'member' from the join date on.  Unknown products and NULL prices add no
     spend but still count as items and visits.
     """
-    joined = (purchases.join(members, "customer_id")
+    joined = (_daily_items(purchases).join(members, "customer_id")
               .join(menu.select("product_id", "price"), "product_id", "left"))
     period = F.when(F.col("order_date") < F.col("join_date"), F.lit("before")).otherwise(F.lit("member"))
     month = F.trunc(F.col("order_date"), "month").alias("month")
-    return (joined.groupBy(month, period.alias("period"))
-            .agg(F.count_distinct("customer_id").alias("customers"),
-                 F.count(F.lit(1)).alias("items"),
-                 F.count_distinct("customer_id", "order_date").alias("visit_days"),
-                 F.sum("price").cast(MONEY).alias("amount")))
+    per_customer = (joined.groupBy(month, period.alias("period"), "customer_id")
+                    .agg(F.sum("_n").alias("_items"), F.count_distinct("order_date").alias("_days"),
+                         F.sum(F.col("price") * F.col("_n")).alias("_amount")))
+    return (per_customer.groupBy("month", "period")
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("_items").cast("bigint").alias("items"),
+                 F.sum("_days").cast("bigint").alias("visit_days"), F.sum("_amount").cast(MONEY).alias("amount")))
 
 
 def approx_daily_customers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
