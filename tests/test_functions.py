@@ -41,3 +41,10 @@ def test_round_ratio_half_away_from_zero(spark):
     assert got == [1.01, -1.01, 12.5, 0.33, None, None]
     whole = [r[0] for r in df.select(round_ratio("n", "d", 0)).collect()]
     assert whole[:4] == [1.0, -1.0, 13.0, 0.0]
+
+
+def test_repeat_rows_regenerates_exact_copies(spark):
+    from tillroll.operators import repeat_rows
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 10), ("d", None), ("e", 9000)], "k string, n long")
+    counts = {r[0]: r[1] for r in repeat_rows(df, "n", chunk=7).groupBy("k").count().collect()}
+    assert counts == {"b": 1, "c": 10, "e": 9000}

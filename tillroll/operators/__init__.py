@@ -8,6 +8,7 @@ values.
 """
 
 from tillroll.operators.anchors import asof_anchor, flag_since_anchor
+from tillroll.operators.expand import repeat_rows
 from tillroll.operators.extremes import extreme_rows, first_per_group
 from tillroll.operators.fit import least_squares
 from tillroll.operators.latest import latest_per_key
@@ -23,4 +24,5 @@ from tillroll.operators.sizing import attach_by_variant, small_or_none
 __all__ = ["asof_anchor", "flag_since_anchor", "extreme_rows", "first_per_group",
            "least_squares", "latest_per_key", "adjust_multiset", "decode_list", "exploded_ids",
            "list_mode", "render_multiset", "date_spine", "period_counts", "rank_within",
-           "success_rate", "rollup_then_join", "rule_weighted_sum", "attach_by_variant", "small_or_none"]
+           "success_rate", "rollup_then_join", "rule_weighted_sum", "attach_by_variant", "small_or_none",
+           "repeat_rows"]

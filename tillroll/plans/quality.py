@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.tokens import is_integer_token, list_tokens, token_id
-from tillroll.operators import attach_by_variant
+from tillroll.operators import attach_by_variant, repeat_rows
 from tillroll.sources.store import TableStore
 
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
@@ -120,8 +120,8 @@ def classify_ratings(ratings: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     Of n identical otherwise-valid submissions one is accepted and n-1 are
     duplicates: valid rows are counted per distinct (order, rating, time) and
-    the n-1 copies are regenerated from the count, so no group is ever
-    collected into one task.
+    the n-1 copies are regenerated from the count in bounded chunks, so no
+    group is ever collected into one task or one array.
     """
     status = deliveries.select("order_id", F.lit(True).alias("_exists"), F.col("cancellation").alias("_cancel"))
     joined = ratings.join(status, "order_id", "left")
@@ -133,9 +133,8 @@ def classify_ratings(ratings: DataFrame, deliveries: DataFrame) -> DataFrame:
     valid = (first_pass.where(F.col("reason").isNull()).groupBy(*RATING_COLUMNS)
              .agg(F.count(F.lit(1)).alias("_copies")))
     accepted = valid.select(*RATING_COLUMNS, F.lit(None).cast("string").alias("reason"))
-    duplicates = (valid.where(F.col("_copies") > 1)
-                  .select(*RATING_COLUMNS, F.explode(F.array_repeat(F.lit("duplicate"), (F.col("_copies") - 1).cast("int")))
-                          .alias("reason")))
+    extra_copies = valid.select(*RATING_COLUMNS, (F.col("_copies") - F.lit(1)).alias("_extra"))
+    duplicates = repeat_rows(extra_copies, "_extra").withColumn("reason", F.lit("duplicate"))
     return rejected.unionByName(accepted).unionByName(duplicates)
 
 
