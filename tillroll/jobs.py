@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans import delivery, ingredients, loyalty, menu, orders, pricing, quality, ratings
-from tillroll.plans.batches import run_analyses
+from tillroll.plans.batches import run_analyses, run_steps
 from tillroll.session import output_root
 from tillroll.sources import TableStore, read_table, read_tables, stream_table
 from tillroll.streaming import deliveries as stream_deliveries
@@ -432,17 +432,19 @@ def pricing_batch(spark: SparkSession, folder: str) -> DataFrame:
     lines, deliveries, ratings_ = read_tables(spark, folder, "pizza_order_lines", "pizza_deliveries",
                                               "runner_ratings")
     names, recipes, toppings = _catalog(spark, folder)
-    analyses = [
-        ("pizza_d01_revenue", lambda: pricing.revenue(lines, deliveries, names)),
-        ("pizza_d02_revenue_with_extras", lambda: pricing.revenue_with_extras(lines, deliveries, names)),
-        ("pizza_d03_ratings_table", lambda: ratings.rebuild_ratings_table(store, ratings_, deliveries)),
-        ("pizza_d04_delivery_report",
-         lambda: pricing.delivery_report(ratings.read_ratings_table(store), lines, deliveries)),
-        ("pizza_d05_net_profit", lambda: pricing.net_profit(lines, deliveries, names)),
-        ("pizza_e01_add_product", lambda: menu.add_product(store, names)),
-        ("pizza_e02_add_recipe", lambda: menu.add_recipe(store, recipes, toppings)),
+    # Revenue and profit read the input names, so they never see the added pizza; the report
+    # reads the ratings table written by the step before it.
+    steps = [
+        [("pizza_d01_revenue", lambda: pricing.revenue(lines, deliveries, names)),
+         ("pizza_d02_revenue_with_extras", lambda: pricing.revenue_with_extras(lines, deliveries, names)),
+         ("pizza_d03_ratings_table", lambda: ratings.rebuild_ratings_table(store, ratings_, deliveries))],
+        [("pizza_d04_delivery_report",
+          lambda: pricing.delivery_report(ratings.read_ratings_table(store), lines, deliveries)),
+         ("pizza_d05_net_profit", lambda: pricing.net_profit(lines, deliveries, names))],
+        [("pizza_e01_add_product", lambda: menu.add_product(store, names)),
+         ("pizza_e02_add_recipe", lambda: menu.add_recipe(store, recipes, toppings))],
     ]
-    return run_analyses(store, analyses)
+    return run_steps(store, steps)
 
 
 # Ingest checks ------------------------------------------------------------------------------
