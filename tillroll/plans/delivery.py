@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 from tillroll.functions.rounding import round_ratio
 from tillroll.functions.timeparts import minutes_crossed, seconds_crossed
 from tillroll.operators import (date_spine, extreme_rows, latest_per_key, least_squares,
-                                period_counts, rank_within, success_rate)
+                                period_counts, rank_within, rollup_then_join, success_rate)
 from tillroll.plans.orders import ORIGIN
 
 DISTANCE_SUM = DecimalType(38, 1)
@@ -65,7 +65,8 @@ def _order_sizes(lines: DataFrame) -> DataFrame:
 
 def prep_by_size(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Mean order-to-pickup seconds per order size (delivered orders), 2 places."""
-    joined = _order_sizes(lines).join(_delivered(deliveries).select("order_id", "pickup_time"), "order_id")
+    joined = rollup_then_join(lines, _delivered(deliveries).select("order_id", "pickup_time"), "order_id",
+                              ["order_time"], [F.count(F.lit(1)).alias("number_of_pizza_per_order")])
     seconds = seconds_crossed("order_time", "pickup_time")
     per_size = (joined.groupBy("number_of_pizza_per_order")
                 .agg(F.sum(seconds).alias("_sum"), F.count(seconds).alias("_n")))

@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from tillroll.functions.timeparts import minutes_crossed
 from tillroll.functions.tokens import token_count
+from tillroll.operators import rollup_then_join
 from tillroll.plans.delivery import speed_column
 from tillroll.plans.orders import delivered_lines, delivered_orders
 
@@ -96,11 +97,9 @@ def delivery_report(ratings_table: DataFrame, lines: DataFrame, deliveries: Data
 
     ``ratings_table`` is the per-order ratings table (order_id, ratings).
     """
-    per_order = (lines.groupBy("order_id", "customer_id", "order_time")
-                 .agg(F.count(F.lit(1)).alias("total_no_of_pizza_per_order")))
-    joined = (ratings_table.select("order_id", "ratings")
-              .join(per_order, "order_id")
-              .join(deliveries, "order_id"))
+    rated = ratings_table.select("order_id", "ratings").join(deliveries, "order_id")
+    joined = rollup_then_join(lines, rated, "order_id", ["customer_id", "order_time"],
+                              [F.count(F.lit(1)).alias("total_no_of_pizza_per_order")])
     return joined.select(
         "customer_id", "order_id", "runner_id", F.col("ratings").cast("int").alias("ratings"),
         "order_time", "pickup_time",
