@@ -48,3 +48,18 @@ def test_repeat_rows_regenerates_exact_copies(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 10), ("d", None), ("e", 9000)], "k string, n long")
     counts = {r[0]: r[1] for r in repeat_rows(df, "n", chunk=7).groupBy("k").count().collect()}
     assert counts == {"b": 1, "c": 10, "e": 9000}
+
+
+def test_blocked_rank_equals_plain_rank(spark):
+    import datetime as dt
+    from tillroll.operators import rank_within
+    base = dt.datetime(2021, 1, 1, 8)
+    rows = [(1, base + dt.timedelta(hours=h)) for h in (0, 0, 5, 20, 20, 26, 49)]
+    rows += [(1, None), (1, None), (2, base), (2, None)]
+    df = spark.createDataFrame(rows, "k long, t timestamp_ntz")
+    import collections
+    plain = [tuple(r) for r in rank_within(df, ["k"], "t", "r").collect()]
+    blocked = [tuple(r) for r in rank_within(df, ["k"], "t", "r", block=F.to_date).collect()]
+    assert collections.Counter(plain) == collections.Counter(blocked)
+    assert sorted(r[2] for r in plain if r[0] == 1) == [1, 1, 3, 4, 4, 6, 7, 8, 8]
+    assert sorted(r[2] for r in plain if r[0] == 2) == [1, 2]

@@ -6,33 +6,65 @@ equal values (NULLs included) share a rank and gaps follow ties.
 Rows are first counted per (partition, order value) - a partial aggregate
 that collapses duplicate values map-side - then a running sum over the
 distinct values gives each value's rank, and the ranks are joined back on
-(partition, value).  A key that holds a large share of the rows (a hot
-customer) therefore never puts all of its rows through one window task; only
-its distinct order values (e.g. at most a few hundred dates) are windowed.
+(partition, value).
+
+With ``block`` - a coarsening of the order value that never decreases as
+the value grows, such as the day of a timestamp - the running sum is split
+in two: rows of the partition in earlier blocks (a window over one row per
+block) plus the running sum inside the block (a window per partition and
+block).  No window then holds more than one block of one key, so a key
+with a large share of all rows is spread over its blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _sorted(col: Column, nulls_last: bool) -> Column:
+    return col.asc_nulls_last() if nulls_last else col.asc_nulls_first()
+
+
+def _before(partition: Sequence[str], order: Column, nulls_last: bool) -> Window:
+    return (Window.partitionBy(*partition).orderBy(_sorted(order, nulls_last))
+            .rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _value_ranks(counts: DataFrame, partition: Sequence[str], order: str, nulls_last: bool,
+                 block: Callable[[Column], Column] | None) -> DataFrame:
+    """(partition..., order, _rank) for each distinct order value."""
+    if block is None:
+        earlier = F.coalesce(F.sum("_n").over(_before(partition, F.col(order), nulls_last)), F.lit(0))
+        return counts.select(*partition, order, (F.lit(1) + earlier).alias("_rank"))
+    blocked = counts.withColumn("_blk", block(F.col(order)))
+    per_block = blocked.groupBy(*partition, "_blk").agg(F.sum("_n").alias("_bn"))
+    offsets = per_block.select(
+        *[F.col(c).alias(f"_o_{c}") for c in partition], F.col("_blk").alias("_o_blk"),
+        F.coalesce(F.sum("_bn").over(_before(partition, F.col("_blk"), nulls_last)), F.lit(0)).alias("_off"))
+    inside = F.coalesce(F.sum("_n").over(_before([*partition, "_blk"], F.col(order), nulls_last)), F.lit(0))
+    within = blocked.withColumn("_in", inside)
+    cond = [F.col(c) == F.col(f"_o_{c}") for c in partition] + [F.col("_blk").eqNullSafe(F.col("_o_blk"))]
+    joined = within.join(offsets, cond)
+    return joined.select(*partition, order, (F.lit(1) + F.col("_off") + F.col("_in")).alias("_rank"))
+
+
 def rank_within(df: DataFrame, partition: Sequence[str], order: str, rank_col: str,
-                nulls_last: bool = True, where: Column | None = None) -> DataFrame:
+                nulls_last: bool = True, where: Column | None = None,
+                block: Callable[[Column], Column] | None = None) -> DataFrame:
     """Add ``rank_col`` (INT) ranking ``order`` ascending within ``partition``.
 
     With ``where``, only rows satisfying it are ranked (and counted); other
-    rows get NULL.
+    rows get NULL.  ``block`` maps an order value to its block (see module
+    notes); it must never decrease as the order value grows.
     """
     ranked_rows = df if where is None else df.where(where)
     counts = ranked_rows.groupBy(*partition, order).agg(F.count(F.lit(1)).alias("_n"))
-    sort = F.col(order).asc_nulls_last() if nulls_last else F.col(order).asc_nulls_first()
-    w = Window.partitionBy(*partition).orderBy(sort).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(
-        *[F.col(c).alias(f"_r_{c}") for c in partition], F.col(order).alias("_r_order"),
-        (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("int").alias(rank_col))
+    values = _value_ranks(counts, partition, order, nulls_last, block)
+    ranks = values.select(*[F.col(c).alias(f"_r_{c}") for c in partition], F.col(order).alias("_r_order"),
+                          F.col("_rank").cast("int").alias(rank_col))
     cond = [F.col(c) == F.col(f"_r_{c}") for c in partition]
     cond.append(F.col(order).eqNullSafe(F.col("_r_order")))
     drop = [f"_r_{c}" for c in partition] + ["_r_order"]

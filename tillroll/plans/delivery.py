@@ -3,8 +3,9 @@
 Times carry no zone; minute and second differences count boundaries
 crossed (see :mod:`tillroll.functions.timeparts`).  Averages and
 percentages are rounded half away from zero from exact integer sums.
-Pickup ranks are per courier; a courier's deliveries are bounded by what
-one person can carry out, and ranks are taken over distinct pickup times.
+Pickup ranks are per courier and blocked by pickup day: the rank is the
+courier's pickups on earlier days plus the rank within the day, so even a
+courier with a large share of all deliveries is ranked in day-sized pieces.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def duration_range(deliveries: DataFrame) -> DataFrame:
 
 
 def _pickup_rank(df: DataFrame, alias: str) -> DataFrame:
-    return rank_within(df, ["runner_id"], "pickup_time", alias, nulls_last=True)
+    return rank_within(df, ["runner_id"], "pickup_time", alias, nulls_last=True, block=F.to_date)
 
 
 def duration_extremes(deliveries: DataFrame) -> DataFrame:
