@@ -24,13 +24,19 @@ def batch_sink(store: TableStore, table: str, transform: Callable[[DataFrame], D
     return write
 
 
-def checkpoint_location(store: TableStore, job: str) -> str:
-    return f"{store.root}/_checkpoints/{job}"
+def checkpoint_location(store: TableStore, table: str) -> str:
+    """Progress of the stream that writes ``table``; sink and checkpoint share one name.
 
+    Table names carry a layout version (``..._v1``): a change to a stream's
+    stateful plan bumps it, so the new plan starts with fresh state and an
+    empty sink instead of resuming from state it cannot read.
+    """
+    return f"{store.root}/_checkpoints/{table}"
 
-def run_available(writer: DataStreamWriter, store: TableStore, job: str) -> StreamingQuery:
+
+def run_available(writer: DataStreamWriter, store: TableStore, table: str) -> StreamingQuery:
     """Process everything available now, then stop; progress is kept for the next run."""
-    query = (writer.option("checkpointLocation", checkpoint_location(store, job))
+    query = (writer.option("checkpointLocation", checkpoint_location(store, table))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query

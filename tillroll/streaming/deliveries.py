@@ -12,8 +12,8 @@ from tillroll.plans.ratings import MAX_RATING, MIN_RATING
 from tillroll.sources.store import TableStore
 from tillroll.streaming.common import batch_sink, read_batches, run_available
 
-SUCCESS_TABLE = "deliveries_stream_runner_counts"
-RATINGS_TABLE = "ratings_stream_latest"
+SUCCESS_TABLE = "deliveries_stream_runner_counts_v1"
+RATINGS_TABLE = "ratings_stream_latest_v1"
 
 
 def runner_success_rate(store: TableStore, stream: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def runner_success_rate(store: TableStore, stream: DataFrame) -> DataFrame:
     counts = stream.groupBy("runner_id").agg(F.count(F.lit(1)).alias("orders"),
                                              F.count("cancellation").alias("cancelled"))
     writer = counts.writeStream.outputMode("update").foreachBatch(batch_sink(store, SUCCESS_TABLE))
-    run_available(writer, store, "runner_success_rate")
+    run_available(writer, store, SUCCESS_TABLE)
     return success_report(store)
 
 
@@ -49,7 +49,7 @@ def ratings_upsert(store: TableStore, stream: DataFrame, deliveries: DataFrame)
         return latest_per_key(batch, "order_id", "rated_at", "ratings")
 
     writer = valid.writeStream.foreachBatch(batch_sink(store, RATINGS_TABLE, winners))
-    run_available(writer, store, "ratings_upsert")
+    run_available(writer, store, RATINGS_TABLE)
     return ratings_report(store)
 
 

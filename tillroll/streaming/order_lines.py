@@ -11,9 +11,9 @@ from tillroll.plans.quality import LINE_COLUMNS, classify_order_lines
 from tillroll.sources.store import TableStore
 from tillroll.streaming.common import as_ntz, batch_sink, event_time, read_batches, run_available
 
-INGEST_TABLE = "order_lines_stream_checked"
-HOURLY_TABLE = "order_lines_stream_hourly_state"
-USAGE_TABLE = "order_lines_stream_topping_usage"
+INGEST_TABLE = "order_lines_stream_checked_v1"
+HOURLY_TABLE = "order_lines_stream_hourly_state_v1"
+USAGE_TABLE = "order_lines_stream_topping_usage_v1"
 # Lines may arrive this long after lines with later order times and still count.
 LATE_ARRIVAL = "20 days"
 
@@ -29,7 +29,7 @@ def ingest_order_lines(store: TableStore, stream: DataFrame, names: DataFrame, t
         return classified.withColumn("outcome", outcome)
 
     writer = stream.writeStream.foreachBatch(batch_sink(store, INGEST_TABLE, classify, ["outcome"]))
-    run_available(writer, store, "ingest_order_lines")
+    run_available(writer, store, INGEST_TABLE)
     return clean_order_lines(store)
 
 
@@ -56,7 +56,7 @@ def hourly_pizza_counts(store: TableStore, stream: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("lines")))
     out = keyed.select(F.unix_micros(F.col("_w.start")).alias("window_micros"), "order_id", "lines")
     writer = out.writeStream.outputMode("update").foreachBatch(batch_sink(store, HOURLY_TABLE))
-    run_available(writer, store, "hourly_pizza_counts")
+    run_available(writer, store, HOURLY_TABLE)
     return hourly_report(store)
 
 
@@ -79,7 +79,7 @@ def topping_usage(store: TableStore, stream: DataFrame, deliveries: DataFrame, r
         return _variant_usage(counted, [], recipes, toppings)
 
     writer = stream.writeStream.foreachBatch(batch_sink(store, USAGE_TABLE, usage))
-    run_available(writer, store, "topping_usage")
+    run_available(writer, store, USAGE_TABLE)
     return usage_report(store)
 
 
