@@ -185,7 +185,12 @@ def runner_scorecard(couriers: DataFrame, deliveries: DataFrame, lines: DataFram
     minutes = minutes_crossed("order_time", "pickup_time")
     per_runner_pickup = pickups.groupBy("runner_id").agg(F.sum(minutes).alias("_min_sum"),
                                                          F.count(minutes).alias("_min_n"))
-    rated = latest_valid_ratings(ratings, deliveries).join(deliveries.select("order_id", "runner_id"), "order_id")
+    # One join both keeps delivered orders and brings the courier (order_id is unique in
+    # deliveries, so grouping by (order_id, runner_id) is grouping by order).
+    valid = (ratings.where(F.col("ratings").between(1, 5))
+             .join(_delivered(deliveries).select("order_id", "runner_id"), "order_id"))
+    rated = (valid.groupBy("order_id", "runner_id").agg(F.max(F.struct("rated_at", "ratings")).alias("_w"))
+             .select("runner_id", F.col("_w.ratings").alias("ratings")))
     per_runner_rating = rated.groupBy("runner_id").agg(F.sum("ratings").alias("_r_sum"),
                                                        F.count("ratings").alias("_r_n"))
     out = (couriers.select("runner_id", "registration_date")
