@@ -10,10 +10,14 @@ from tillroll import jobs
 from tillroll.plans import loyalty
 from tillroll.sources import read_tables
 
-PLAIN_REPORTS = [jobs.customer_profile, jobs.runner_scorecard, jobs.daily_revenue_summary,
-                 jobs.topping_usage_by_month, jobs.member_rank, jobs.ingredient_lists, jobs.order_labels,
-                 jobs.duration_extremes, jobs.cancellation_reasons, jobs.top_item, jobs.customer_order_summary,
-                 jobs.speed, jobs.first_after_join]
+import inspect
+
+# Reports that write tables return a re-read of what they wrote; their plans are plain scans.
+WRITERS = {"loyalty_batch", "metrics_batch", "experience_batch", "ingredient_batch", "pricing_batch",
+           "ratings_table", "delivery_report", "add_product", "add_recipe", "ratings_upsert", "store_for"}
+PLAIN_REPORTS = [fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+                 if fn.__module__ == jobs.__name__ and not name.startswith(("_", "ingest_", "validate_", "stream_"))
+                 and name not in WRITERS]
 
 
 def _plan(df) -> str:
