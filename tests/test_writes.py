@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import collections
 
+import pytest
+
 from tillroll import jobs
 from tillroll.plans import ratings
 from tillroll.sources import read_tables
@@ -58,3 +60,57 @@ def test_validation_splits_every_row(spark, data_dir):
         rejected = job(spark, folder).count()
         accepted = store_for(spark, folder).read(table).where("outcome = 'accepted'").count()
         assert accepted + rejected == source.count()
+
+
+BATCH_PARTS = {
+    jobs.loyalty_batch: {"diner_01_total_spend": jobs.total_spend, "diner_02_visit_days": jobs.visit_days,
+                         "diner_03_first_item": jobs.first_item, "diner_04_top_item": jobs.top_item,
+                         "diner_05_favourite_item": jobs.favourite_item,
+                         "diner_06_first_after_join": jobs.first_after_join,
+                         "diner_07_last_before_join": jobs.last_before_join,
+                         "diner_08_pre_member_spend": jobs.pre_member_spend, "diner_09_points": jobs.points,
+                         "diner_10_promo_points": jobs.promo_points, "diner_11_member_flag": jobs.member_flag,
+                         "diner_12_member_rank": jobs.member_rank},
+    jobs.experience_batch: {"pizza_b01_weekly_signups": jobs.weekly_signups,
+                            "pizza_b02_pickup_minutes": jobs.pickup_minutes,
+                            "pizza_b03_prep_by_size": jobs.prep_by_size,
+                            "pizza_b04_customer_distance": jobs.customer_distance,
+                            "pizza_b05_duration_range": jobs.duration_range,
+                            "pizza_b05_duration_extremes": jobs.duration_extremes, "pizza_b06_speed": jobs.speed,
+                            "pizza_b07_success_rate": jobs.success_rate,
+                            "pizza_b07_cancellations": jobs.cancellations},
+    jobs.ingredient_batch: {"pizza_c01_recipes": jobs.recipe_names, "pizza_c02_top_extra": jobs.top_extra,
+                            "pizza_c03_top_exclusion": jobs.top_exclusion, "pizza_c04_order_label": jobs.order_labels,
+                            "pizza_c05_ingredient_list": jobs.ingredient_lists,
+                            "pizza_c06_ingredient_usage": jobs.ingredient_usage},
+    jobs.pricing_batch: {"pizza_d01_revenue": jobs.revenue, "pizza_d02_revenue_with_extras": jobs.revenue_with_extras,
+                         "pizza_d03_ratings_table": jobs.ratings_table, "pizza_d04_delivery_report": jobs.delivery_report,
+                         "pizza_d05_net_profit": jobs.net_profit, "pizza_e01_add_product": jobs.add_product,
+                         "pizza_e02_add_recipe": jobs.add_recipe},
+}
+
+
+@pytest.mark.parametrize("batch", list(BATCH_PARTS), ids=[b.__name__ for b in BATCH_PARTS])
+def test_batch_counts_match_each_report(spark, data_dir, batch):
+    folder = f"{data_dir}/odd"
+    summary = [tuple(r) for r in batch(spark, folder).collect()]
+    assert [name for name, _ in summary] == list(BATCH_PARTS[batch])
+    for name, count in summary:
+        assert count == BATCH_PARTS[batch][name](spark, folder).count(), name
+        assert _bag(store_for(spark, folder).read(name)) == _bag(BATCH_PARTS[batch][name](spark, folder)), name
+
+
+def test_menu_extension_skips_existing_id(spark, tmp_path):
+    from tillroll.plans import menu
+    from tillroll.sources import TableStore
+    from tillroll.sources.schemas import PIZZA_NAMES, PIZZA_RECIPES, PIZZA_TOPPINGS
+    store = TableStore(spark, str(tmp_path))
+    # Made-up catalog rows: id 3 is already taken by another pizza and already has a recipe.
+    names = spark.createDataFrame([(1, "Meatlovers"), (3, "Margherita")], PIZZA_NAMES)
+    recipes = spark.createDataFrame([(3, "2")], PIZZA_RECIPES)
+    toppings = spark.createDataFrame([(10, "Anchovy"), (2, "Basil"), (1, "Olive")], PIZZA_TOPPINGS)
+    assert _bag(menu.add_product(store, names)) == _bag(names)
+    assert _bag(menu.add_recipe(store, recipes, toppings)) == _bag(recipes)
+    fresh = TableStore(spark, str(tmp_path / "fresh"))
+    added = menu.add_recipe(fresh, spark.createDataFrame([], PIZZA_RECIPES), toppings)
+    assert [tuple(r) for r in added.collect()] == [(3, "1, 2, 10")]
