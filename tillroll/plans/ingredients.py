@@ -94,7 +94,8 @@ def ingredient_lists(lines: DataFrame, recipes: DataFrame, names: DataFrame, top
 def _variant_usage(counted: DataFrame, keys: list[str], recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Net topping use from variant counts: recipe and extras tokens +1, exclusions -1, repeats counting."""
     with_recipe = counted.join(recipes.select("pizza_id", "toppings"), "pizza_id")
-    net = adjust_multiset(with_recipe, keys + VARIANT, "toppings", "extras", "exclusions",
+    # Tokens are expanded per variant but summed straight into (keys, topping).
+    net = adjust_multiset(with_recipe, keys, "toppings", "extras", "exclusions",
                           dedupe=False, weight="_lines", id_col="topping_id", qty_col="_qty")
     return (net.join(toppings, "topping_id").groupBy(*keys, "topping_name")
             .agg(F.sum("_qty").cast("bigint").alias("total_qty")))
