@@ -1,19 +1,20 @@
-"""SQL ``RANK()`` within a partition, computed on distinct order values.
+"""SQL ``RANK()`` within a partition that stays balanced when one key is hot.
 
 ``rank = 1 + number of rows in the partition with a smaller order value``;
 equal values (NULLs included) share a rank and gaps follow ties.
 
-Rows are first counted per (partition, order value) - a partial aggregate
-that collapses duplicate values map-side - then a running sum over the
-distinct values gives each value's rank, and the ranks are joined back on
-(partition, value).
-
 With ``block`` - a coarsening of the order value that never decreases as
-the value grows, such as the day of a timestamp - the running sum is split
-in two: rows of the partition in earlier blocks (a window over one row per
-block) plus the running sum inside the block (a window per partition and
-block).  No window then holds more than one block of one key, so a key
-with a large share of all rows is spread over its blocks.
+the value grows, such as the day of a timestamp - the rank is computed in
+two parts:
+
+* ``RANK()`` over the rows of one (key, block), a window whose partitions
+  are bounded by one block of one key, however many rows the key has;
+* plus the number of the key's rows in earlier blocks: rows are counted per
+  (key, block) - a partial aggregate - and a running sum over those counts
+  (one row per block) gives each block's offset.
+
+The rows are shuffled once, for the window; the offsets are a small table.
+Without ``block`` this is a plain window over the key.
 """
 
 from __future__ import annotations
@@ -28,29 +29,6 @@ def _sorted(col: Column, nulls_last: bool) -> Column:
     return col.asc_nulls_last() if nulls_last else col.asc_nulls_first()
 
 
-def _before(partition: Sequence[str], order: Column, nulls_last: bool) -> Window:
-    return (Window.partitionBy(*partition).orderBy(_sorted(order, nulls_last))
-            .rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _value_ranks(counts: DataFrame, partition: Sequence[str], order: str, nulls_last: bool,
-                 block: Callable[[Column], Column] | None) -> DataFrame:
-    """(partition..., order, _rank) for each distinct order value."""
-    if block is None:
-        earlier = F.coalesce(F.sum("_n").over(_before(partition, F.col(order), nulls_last)), F.lit(0))
-        return counts.select(*partition, order, (F.lit(1) + earlier).alias("_rank"))
-    blocked = counts.withColumn("_blk", block(F.col(order)))
-    per_block = blocked.groupBy(*partition, "_blk").agg(F.sum("_n").alias("_bn"))
-    offsets = per_block.select(
-        *[F.col(c).alias(f"_o_{c}") for c in partition], F.col("_blk").alias("_o_blk"),
-        F.coalesce(F.sum("_bn").over(_before(partition, F.col("_blk"), nulls_last)), F.lit(0)).alias("_off"))
-    inside = F.coalesce(F.sum("_n").over(_before([*partition, "_blk"], F.col(order), nulls_last)), F.lit(0))
-    within = blocked.withColumn("_in", inside)
-    cond = [F.col(c) == F.col(f"_o_{c}") for c in partition] + [F.col("_blk").eqNullSafe(F.col("_o_blk"))]
-    joined = within.join(offsets, cond)
-    return joined.select(*partition, order, (F.lit(1) + F.col("_off") + F.col("_in")).alias("_rank"))
-
-
 def rank_within(df: DataFrame, partition: Sequence[str], order: str, rank_col: str,
                 nulls_last: bool = True, where: Column | None = None,
                 block: Callable[[Column], Column] | None = None) -> DataFrame:
@@ -60,18 +38,29 @@ def rank_within(df: DataFrame, partition: Sequence[str], order: str, rank_col: s
     rows get NULL.  ``block`` maps an order value to its block (see module
     notes); it must never decrease as the order value grows.
     """
-    ranked_rows = df if where is None else df.where(where)
-    counts = ranked_rows.groupBy(*partition, order).agg(F.count(F.lit(1)).alias("_n"))
-    values = _value_ranks(counts, partition, order, nulls_last, block)
-    ranks = values.select(*[F.col(c).alias(f"_r_{c}") for c in partition], F.col(order).alias("_r_order"),
-                          F.col("_rank").cast("int").alias(rank_col))
-    cond = [F.col(c) == F.col(f"_r_{c}") for c in partition]
-    cond.append(F.col(order).eqNullSafe(F.col("_r_order")))
-    drop = [f"_r_{c}" for c in partition] + ["_r_order"]
+    keys = list(partition)
+    if where is not None:
+        df = df.withColumn("_rk_in", F.coalesce(where, F.lit(False)))
+        keys.append("_rk_in")
+    window_keys = keys + (["_rk_blk"] if block else [])
+    if block:
+        df = df.withColumn("_rk_blk", block(F.col(order)))
+    within = F.rank().over(Window.partitionBy(*window_keys).orderBy(_sorted(F.col(order), nulls_last)))
+    ranked = df.withColumn("_rk_within", within)
+    rank = F.col("_rk_within")
+    drop = ["_rk_within"]
+    if block:
+        per_block = df.groupBy(*keys, "_rk_blk").agg(F.count(F.lit(1)).alias("_rk_n"))
+        earlier = (Window.partitionBy(*keys).orderBy(_sorted(F.col("_rk_blk"), nulls_last))
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        offsets = per_block.select(*[F.col(k).alias(f"_rk_o_{k}") for k in keys], F.col("_rk_blk").alias("_rk_o_blk"),
+                                   F.coalesce(F.sum("_rk_n").over(earlier), F.lit(0)).alias("_rk_off"))
+        cond = [F.col(k).eqNullSafe(F.col(f"_rk_o_{k}")) for k in keys]
+        cond.append(F.col("_rk_blk").eqNullSafe(F.col("_rk_o_blk")))
+        ranked = ranked.join(offsets, cond, "left")
+        rank = rank + F.col("_rk_off")
+        drop += [f"_rk_o_{k}" for k in keys] + ["_rk_o_blk", "_rk_off", "_rk_blk"]
     if where is not None:
-        # Only rows inside the ranked subset may pick up a rank.
-        df = df.withColumn("_r_in", F.coalesce(where, F.lit(False)))
-        ranks = ranks.withColumn("_r_in_ranked", F.lit(True))
-        cond.append(F.col("_r_in") == F.col("_r_in_ranked"))
-        drop += ["_r_in", "_r_in_ranked"]
-    return df.join(ranks, cond, "left").drop(*drop)
+        rank = F.when(F.col("_rk_in"), rank)
+        drop.append("_rk_in")
+    return ranked.withColumn(rank_col, rank.cast("int")).drop(*drop)
