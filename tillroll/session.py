@@ -44,13 +44,14 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, creating a private one only if unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = getattr(spark, "sparkContext", None)
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
