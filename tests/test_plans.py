@@ -29,6 +29,8 @@ def test_no_python_or_cartesian_operators(spark, data_dir, job):
     plan = _plan(job(spark, f"{data_dir}/sf0.001"))
     for forbidden in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert forbidden not in plan
+    # A window without a partition spec would move every row into one task.
+    assert not [line for line in plan.splitlines() if "Window [" in line and "], [], [" in line]
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
