@@ -60,3 +60,13 @@ def test_large_lookup_path_gives_same_rows(spark, data_dir, job):
     finally:
         spark.conf.unset("spark.tillroll.broadcastMaxRows")
     assert shuffled == broadcast
+
+
+def test_year_range_reaches_the_scan(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(jobs.promo_points_for_year(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(order_date,2023-01-01)" in plan
+    assert "LessThanOrEqual(order_date,2023-01-31)" in plan
