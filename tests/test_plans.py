@@ -70,3 +70,16 @@ def test_year_range_reaches_the_scan(spark, data_dir):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(order_date,2023-01-01)" in plan
     assert "LessThanOrEqual(order_date,2023-01-31)" in plan
+
+
+def test_lookups_are_released_after_scoped_writes(spark, data_dir, tmp_path):
+    from tillroll.operators import released_lookups
+    from tillroll.plans import ingredients
+    from tillroll.sources import read_tables
+    lines, names, toppings = read_tables(spark, f"{data_dir}/sf0.001", "pizza_order_lines", "pizza_names",
+                                         "pizza_toppings")
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    with released_lookups():
+        ingredients.order_labels(lines, names, toppings).write.parquet(str(tmp_path / "labels"))
+        assert spark.sparkContext._jsc.getPersistentRDDs().size() > before
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before

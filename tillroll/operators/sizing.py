@@ -10,7 +10,9 @@ blocks, which Spark recomputes from the (short) lineage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,29 @@ from pyspark.sql import functions as F
 MAX_ROWS_CONF = "spark.tillroll.broadcastMaxRows"
 DEFAULT_MAX_ROWS = 200_000
 
+_scopes = threading.local()
+
+
+@contextmanager
+def released_lookups() -> Iterator[None]:
+    """Release every lookup persisted by the size check inside this block when it ends.
+
+    Wrap the action that consumes the lookups (a write, a micro-batch) so a
+    long-running session or stream does not accumulate cached lookups.
+    Scopes are per thread, so concurrent jobs keep their own.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    held: list[DataFrame] = []
+    stack.append(held)
+    try:
+        yield
+    finally:
+        stack.pop()
+        for df in held:
+            df.unpersist()
+
 
 def broadcast_bound(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(MAX_ROWS_CONF, str(DEFAULT_MAX_ROWS)))
@@ -28,6 +53,9 @@ def small_or_none(df: DataFrame, max_rows: int | None = None) -> DataFrame | Non
     bound = broadcast_bound(df) if max_rows is None else max_rows
     materialised = df.persist()
     if materialised.count() <= bound:
+        stack = getattr(_scopes, "stack", None)
+        if stack:
+            stack[-1].append(materialised)
         return materialised
     materialised.unpersist()
     return None

@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
+from tillroll.operators.sizing import released_lookups
 from tillroll.sources.store import TableStore
 
 SUMMARY_SCHEMA = "result_name string, row_count bigint"
@@ -25,7 +26,8 @@ Analysis = tuple[str, Callable[[], DataFrame]]
 
 
 def _write_and_count(store: TableStore, name: str, build: Callable[[], DataFrame]) -> tuple[str, int]:
-    store.write(build(), name)
+    with released_lookups():
+        store.write(build(), name)
     return name, store.read(name).count()
 
 

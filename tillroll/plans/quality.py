@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.tokens import is_integer_token, list_tokens, token_id
-from tillroll.operators import attach_by_variant, repeat_rows
+from tillroll.operators import attach_by_variant, released_lookups, repeat_rows
 from tillroll.sources.store import TableStore
 
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
@@ -33,7 +33,8 @@ def _first_reason(*checks: tuple[F.Column, str]) -> F.Column:
 def write_classified(store: TableStore, name: str, classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write rows with a ``reason`` (NULL = accepted) once; return (clean, quarantine) tables."""
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    store.write(classified.withColumn("outcome", outcome), name, partition_by=["outcome"])
+    with released_lookups():
+        store.write(classified.withColumn("outcome", outcome), name, partition_by=["outcome"])
     table = store.read(name)
     clean = table.where(F.col("outcome") == F.lit("accepted")).drop("outcome", "reason")
     quarantine = table.where(F.col("outcome") == F.lit("rejected")).drop("outcome")

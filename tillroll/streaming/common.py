@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.timeparts import epoch_micros, from_epoch_micros
+from tillroll.operators.sizing import released_lookups
 from tillroll.sources.store import TableStore
 
 
@@ -16,11 +17,12 @@ def batch_sink(store: TableStore, table: str, transform: Callable[[DataFrame], D
                partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler writing each batch (optionally transformed) into ``table/batch_id=N``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        writer = out.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{store.path(table)}/batch_id={batch_id}")
+        with released_lookups():
+            out = transform(batch) if transform else batch
+            writer = out.write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(f"{store.path(table)}/batch_id={batch_id}")
     return write
 
 
