@@ -78,6 +78,8 @@ def test_lookups_are_released_after_scoped_writes(spark, data_dir, tmp_path):
     from tillroll.sources import read_tables
     lines, names, toppings = read_tables(spark, f"{data_dir}/sf0.001", "pizza_order_lines", "pizza_names",
                                          "pizza_toppings")
+    # A filter no other test uses, so the lookup's plan is not already cached by an earlier test.
+    lines = lines.where(lines["order_id"] != -424242)
     before = spark.sparkContext._jsc.getPersistentRDDs().size()
     with released_lookups():
         ingredients.order_labels(lines, names, toppings).write.parquet(str(tmp_path / "labels"))
