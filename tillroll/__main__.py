@@ -1,6 +1,7 @@
 """Command line: run one report over a folder of input tables.
 
     python -m tillroll <report> --input <folder> [--output <path>] [--master local[8]]
+    python -m tillroll --list
 
 ``<report>`` is a function name from :mod:`tillroll.jobs` (for example
 ``total_spend`` or ``ingredient_lists``).  Without ``--output`` the first
@@ -24,6 +25,12 @@ def report_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tillroll", description="Run one report.")
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv and argv[0] == "--list":
+        for name in report_names():
+            print(f"{name:36s} {(inspect.getdoc(getattr(jobs, name)) or '').splitlines()[0]}")
+        return 0
     parser.add_argument("report", choices=report_names())
     parser.add_argument("--input", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the report here as Parquet instead of printing it")
