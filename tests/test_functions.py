@@ -63,3 +63,26 @@ def test_blocked_rank_equals_plain_rank(spark):
     assert collections.Counter(plain) == collections.Counter(blocked)
     assert sorted(r[2] for r in plain if r[0] == 1) == [1, 1, 3, 4, 4, 6, 7, 8, 8]
     assert sorted(r[2] for r in plain if r[0] == 2) == [1, 2]
+
+
+def test_masked_rank_counts_only_masked_rows(spark):
+    import datetime as dt
+    from tillroll.operators import rank_within
+    d = dt.date
+    df = spark.createDataFrame([("a", d(2022, 1, 1), False), ("a", d(2022, 1, 2), True), ("a", d(2022, 1, 2), True),
+                                ("a", d(2022, 1, 3), False), ("a", d(2022, 1, 5), True), ("b", d(2022, 1, 1), True)],
+                               "k string, day date, keep boolean")
+    for block in (None, F.to_date):
+        got = sorted((r["k"], r["day"], r["keep"], r["rank"])
+                     for r in rank_within(df, ["k"], "day", "rank", where=F.col("keep"), block=block).collect())
+        assert got == [("a", d(2022, 1, 1), False, None), ("a", d(2022, 1, 2), True, 1), ("a", d(2022, 1, 2), True, 1),
+                       ("a", d(2022, 1, 3), False, None), ("a", d(2022, 1, 5), True, 3), ("b", d(2022, 1, 1), True, 1)]
+
+
+def test_filled_spine_when_everyone_registered_early(spark):
+    import datetime as dt
+    from tillroll.plans import delivery
+    from tillroll.sources.schemas import PIZZA_COURIERS
+    couriers = spark.createDataFrame([(1, dt.date(2020, 12, 1)), (2, dt.date(2020, 12, 31))], PIZZA_COURIERS)
+    assert [tuple(r) for r in delivery.weekly_signups_filled(couriers).collect()] == [(dt.date(2021, 1, 1), 0)]
+    assert delivery.weekly_signups(couriers).count() == 0
