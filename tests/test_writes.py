@@ -43,6 +43,37 @@ def test_ratings_table_rebuild_and_upsert(spark, data_dir):
     assert _bag(again) == _bag(expected)
 
 
+def test_merge_rewrites_only_touched_order_ranges(spark, tmp_path):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from tillroll.sources import TableStore
+    store = TableStore(spark, str(tmp_path))
+    t = dt.datetime(2022, 1, 1)
+    # Made-up submissions: orders 0-299 in three ranges of 100 ids.
+    first = spark.createDataFrame([(i, 3, t) for i in range(300)], "order_id long, ratings int, rated_at timestamp_ntz")
+    store.write(first.withColumn("bucket", F.floor(F.col("order_id") / 100).cast("bigint")),
+                ratings.MERGED_TABLE, partition_by=["bucket"])
+
+    def files():
+        table = store.read(ratings.MERGED_TABLE, ratings.BUCKETED_SCHEMA)
+        found = {}
+        for r in table.select("bucket", F.input_file_name().alias("f")).distinct().collect():
+            found.setdefault(r["bucket"], set()).add(r["f"])
+        return found
+
+    before = files()
+    updates = spark.createDataFrame([(5, 5, t + dt.timedelta(days=1)), (7, 1, t - dt.timedelta(days=1)),
+                                     (450, 4, t)], "order_id long, ratings int, rated_at timestamp_ntz")
+    merged = {r["order_id"]: (r["ratings"], r["rated_at"])
+              for r in ratings.merge_submissions(store, ratings.MERGED_TABLE, updates, bucket_width=100).collect()}
+    after = files()
+    assert merged[5] == (5, t + dt.timedelta(days=1))   # newer submission wins
+    assert merged[7] == (3, t)                           # older submission changes nothing
+    assert merged[450] == (4, t) and len(merged) == 301  # new order inserted
+    assert after[1] == before[1] and after[2] == before[2]   # untouched ranges keep their files
+    assert after[0] != before[0] and 4 in after
+
+
 def test_batches_overwrite_and_count_each_report(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     summary = dict(tuple(r) for r in jobs.metrics_batch(spark, folder).collect())

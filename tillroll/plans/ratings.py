@@ -3,7 +3,8 @@
 A submission counts when its order was delivered and its rating is 1-5.
 Per order the table keeps the latest submission by ``rated_at`` (ties to the
 highest rating).  That rule is a ``max`` over (rated_at, rating), so merges
-are order-independent and idempotent.
+are order-independent and idempotent, and a merge only needs the table rows
+of the orders it touches.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Ti
 
 from tillroll.operators import latest_per_key
 from tillroll.plans.orders import delivered_orders
+from tillroll.session import checkpoint_dir
 from tillroll.sources.store import TableStore
 
 RATINGS_TABLE = "runner_rating"
@@ -23,6 +25,9 @@ RATINGS_SCHEMA = StructType([StructField("order_id", LongType()), StructField("r
 MERGED_TABLE = "runner_rating_latest"
 MERGED_SCHEMA = StructType([StructField("order_id", LongType()), StructField("ratings", IntegerType()),
                             StructField("rated_at", TimestampNTZType())])
+# The merged table is laid out in order-id ranges of this width, one partition per range.
+BUCKET_WIDTH = 1_000_000
+BUCKETED_SCHEMA = StructType(MERGED_SCHEMA.fields + [StructField("bucket", LongType())])
 MIN_RATING, MAX_RATING = 1, 5
 
 
@@ -49,25 +54,48 @@ def read_ratings_table(store: TableStore) -> DataFrame:
     return store.read(RATINGS_TABLE, RATINGS_SCHEMA)
 
 
-def merge_submissions(store: TableStore, table: str, submissions: DataFrame) -> DataFrame:
+def _bucket(width: int) -> F.Column:
+    return F.floor(F.col("order_id") / F.lit(width)).cast("bigint")
+
+
+def read_merged(store: TableStore, table: str = MERGED_TABLE) -> DataFrame:
+    return store.read(table, BUCKETED_SCHEMA).select(*MERGED_SCHEMA.fieldNames())
+
+
+def merge_submissions(store: TableStore, table: str, submissions: DataFrame,
+                      bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Merge (order_id, ratings, rated_at) submissions into ``table``: update or insert per order.
 
-    The merged content is checkpointed before it replaces the table, so the
-    overwrite never reads the files it is replacing.  Re-merging the same
-    submissions leaves the table unchanged.
+    The table is partitioned by order-id range.  Only the ranges the
+    submissions touch are read (dynamic partition pruning through a semi
+    join), merged, checkpointed - so the overwrite never reads the files it
+    replaces - and written back with dynamic partition overwrite; every
+    other range keeps its files.  Orders are rated soon after they are
+    placed, so a merge usually touches only the newest ranges.  Re-merging
+    the same submissions leaves the table unchanged.
     """
-    current = store.read(table, MERGED_SCHEMA)
-    merged = latest_per_key(current.unionByName(submissions.select(*MERGED_SCHEMA.fieldNames())),
+    winners = latest_per_key(submissions.select(*MERGED_SCHEMA.fieldNames()), "order_id", "rated_at", "ratings")
+    winners = winners.withColumn("bucket", _bucket(bucket_width))
+    touched = winners.select("bucket").distinct()
+    current = store.read(table, BUCKETED_SCHEMA).join(touched, "bucket", "left_semi")
+    merged = latest_per_key(current.select(*MERGED_SCHEMA.fieldNames())
+                            .unionByName(winners.select(*MERGED_SCHEMA.fieldNames())),
                             "order_id", "rated_at", "ratings")
-    return store.replace_via_checkpoint(merged.select(*MERGED_SCHEMA.fieldNames()), table)
+    checkpoint_dir(store.spark)
+    materialised = merged.withColumn("bucket", _bucket(bucket_width)).checkpoint(eager=True)
+    (materialised.select(*BUCKETED_SCHEMA.fieldNames()).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(store.path(table)))
+    return read_merged(store, table)
 
 
 def upsert_ratings(store: TableStore, ratings: DataFrame, deliveries: DataFrame,
-                   cutoff: datetime.date = datetime.date(2022, 7, 1)) -> DataFrame:
+                   cutoff: datetime.date = datetime.date(2022, 7, 1),
+                   bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Initial load from submissions before ``cutoff``, then merge of all later ones."""
     valid = valid_submissions(ratings, deliveries)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     initial = latest_per_key(valid.where(F.col("rated_at") < cut), "order_id", "rated_at", "ratings")
-    store.write(initial.select(*MERGED_SCHEMA.fieldNames()), MERGED_TABLE)
-    later = valid.where(F.col("rated_at") >= cut).select(*MERGED_SCHEMA.fieldNames())
-    return merge_submissions(store, MERGED_TABLE, later)
+    store.write(initial.select(*MERGED_SCHEMA.fieldNames()).withColumn("bucket", _bucket(bucket_width)),
+                MERGED_TABLE, partition_by=["bucket"])
+    later = valid.where(F.col("rated_at") >= cut)
+    return merge_submissions(store, MERGED_TABLE, later, bucket_width)

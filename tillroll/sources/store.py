@@ -11,8 +11,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.session import checkpoint_dir
-
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -45,15 +43,3 @@ class TableStore:
     def create_empty(self, name: str, schema: StructType) -> None:
         """Drop-and-create: replace the table with an empty one of this schema."""
         self.write(self.spark.createDataFrame([], schema), name)
-
-    def replace_via_checkpoint(self, df: DataFrame, name: str) -> DataFrame:
-        """Overwrite a table with a result that was computed from the table itself.
-
-        The result is first materialised with a reliable checkpoint (in the
-        shared checkpoint folder), which cuts its lineage to the old files so
-        that the overwrite is safe.
-        """
-        checkpoint_dir(self.spark)
-        materialised = df.checkpoint(eager=True)
-        self.write(materialised, name)
-        return self.read(name)
