@@ -239,6 +239,11 @@ def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return orders.customer_order_summary(*_lines_deliveries(spark, folder))
 
 
+def customer_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each first-order-month cohort of pizza customers ordering again k months later."""
+    return orders.retention_by_cohort(_lines(spark, folder)).orderBy("cohort_month", "months_since_first")
+
+
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct pizza customers."""
     return orders.approx_customers(_lines(spark, folder))

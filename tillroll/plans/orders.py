@@ -155,3 +155,25 @@ def customer_order_summary(lines: DataFrame, deliveries: DataFrame) -> DataFrame
 def approx_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers (HyperLogLog++; each value counts once, however hot)."""
     return lines.agg(F.approx_count_distinct("customer_id", rsd=rsd).alias("approx_distinct_customers"))
+
+
+def retention_by_cohort(lines: DataFrame) -> DataFrame:
+    """Share of each first-order-month cohort that orders again k months later.
+
+    A customer's cohort is the month of their first order.  For every
+    (cohort, months_since_first) with activity: ``customers`` ordering in
+    that month, ``cohort_size`` and ``retention_pct`` (2 places, half away
+    from zero).  Lines are reduced to distinct (customer, month) pairs by a
+    partial aggregate first, so the busiest customer adds at most one row
+    per month.
+    """
+    active = lines.select("customer_id", F.trunc(F.to_date("order_time"), "month").alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    with_cohort = active.join(first, "customer_id")
+    months_since = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
+    per_offset = (with_cohort.groupBy("cohort_month", months_since.alias("months_since_first"))
+                  .agg(F.count(F.lit(1)).alias("customers")))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (per_offset.join(sizes, "cohort_month")
+            .select("cohort_month", "months_since_first", "customers", "cohort_size",
+                    round_ratio(F.col("customers") * F.lit(100), F.col("cohort_size"), 2).alias("retention_pct")))
