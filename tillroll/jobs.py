@@ -344,6 +344,12 @@ def courier_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.courier_daily_load(_deliveries(spark, folder))
 
 
+def courier_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings per courier per day with the 28-day rolling mean rating."""
+    ratings_, deliveries = read_tables(spark, folder, "runner_ratings", "pizza_deliveries")
+    return delivery.rating_trend(ratings_, deliveries)
+
+
 def runner_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One row per courier: orders, success, pickup minutes, distance, rating."""
     couriers, deliveries, lines, ratings_ = read_tables(

@@ -10,7 +10,7 @@ courier with a large share of all deliveries is ranked in day-sized pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -236,3 +236,23 @@ def courier_daily_load(deliveries: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.count(F.when(delivered, F.lit(1))).alias("delivered"),
                  F.sum(F.when(delivered, F.col("distance"))).cast(DISTANCE_SUM).alias("distance_km")))
+
+
+def rating_trend(ratings: DataFrame, deliveries: DataFrame, days: int = 28) -> DataFrame:
+    """Per courier and rating day: ratings given that day and the rolling mean over ``days`` days.
+
+    Each delivered order counts with its latest valid rating, dated by when
+    it was given.  Ratings are summed per (courier, day) first, and the
+    rolling window runs over those daily rows - one per day a courier was
+    rated - so its size is bounded by the calendar, not by the courier's
+    volume.  The mean is rounded to 2 places, half away from zero.
+    """
+    latest = latest_valid_ratings(ratings, deliveries).join(
+        _delivered(deliveries).select("order_id", "runner_id"), "order_id")
+    daily = (latest.groupBy("runner_id", F.to_date("rated_at").alias("rated_date"))
+             .agg(F.count(F.lit(1)).alias("ratings"), F.sum("ratings").alias("_sum")))
+    day_number = F.datediff(F.col("rated_date"), F.lit("1970-01-01").cast("date"))
+    recent = Window.partitionBy("runner_id").orderBy(day_number).rangeBetween(-(days - 1), 0)
+    return daily.select("runner_id", "rated_date", "ratings",
+                        round_ratio(F.sum("_sum").over(recent), F.sum("ratings").over(recent), 2)
+                        .alias("rolling_avg_rating"))
