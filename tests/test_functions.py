@@ -86,3 +86,18 @@ def test_filled_spine_when_everyone_registered_early(spark):
     couriers = spark.createDataFrame([(1, dt.date(2020, 12, 1)), (2, dt.date(2020, 12, 31))], PIZZA_COURIERS)
     assert [tuple(r) for r in delivery.weekly_signups_filled(couriers).collect()] == [(dt.date(2021, 1, 1), 0)]
     assert delivery.weekly_signups(couriers).count() == 0
+
+
+def test_round_ratio_matches_exact_decimal_rounding(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+    rnd = random.Random(3)
+    pairs = [(rnd.randrange(-10**9, 10**9), rnd.randrange(1, 10**4)) for _ in range(2000)]
+    pairs += [(k * 5, 1000) for k in range(-200, 200)]          # exact ties at 2 places
+    pairs += [(rnd.randrange(0, 10**12), rnd.randrange(1, 10**6)) for _ in range(600)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = df.select("n", "d", round_ratio("n", "d", 2).alias("r2"), round_ratio("n", "d", 0).alias("r0")).collect()
+    for row in got:
+        exact = Decimal(row["n"]) / Decimal(row["d"])
+        assert row["r2"] == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)), (row["n"], row["d"])
+        assert row["r0"] == float(exact.quantize(Decimal("1"), rounding=ROUND_HALF_UP)), (row["n"], row["d"])
