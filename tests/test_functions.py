@@ -101,3 +101,25 @@ def test_round_ratio_matches_exact_decimal_rounding(spark):
         exact = Decimal(row["n"]) / Decimal(row["d"])
         assert row["r2"] == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)), (row["n"], row["d"])
         assert row["r0"] == float(exact.quantize(Decimal("1"), rounding=ROUND_HALF_UP)), (row["n"], row["d"])
+
+
+def test_boundaries_crossed_match_floor_division(spark):
+    import datetime as dt
+    import random
+    rnd = random.Random(5)
+    epoch = dt.datetime(1970, 1, 1)
+
+    def some_time():
+        return epoch + dt.timedelta(microseconds=rnd.randrange(-10**15, 2 * 10**15))
+
+    pairs = [(some_time(), some_time()) for _ in range(1500)]
+    df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
+    got = df.select("a", "b", minutes_crossed("a", "b").alias("m"), seconds_crossed("a", "b").alias("s")).collect()
+
+    def micros(t):
+        return (t - epoch) // dt.timedelta(microseconds=1)
+
+    for row in got:
+        a, b = micros(row["a"]), micros(row["b"])
+        assert row["m"] == b // 60_000_000 - a // 60_000_000
+        assert row["s"] == b // 1_000_000 - a // 1_000_000
