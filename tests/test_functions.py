@@ -123,3 +123,23 @@ def test_boundaries_crossed_match_floor_division(spark):
         a, b = micros(row["a"]), micros(row["b"])
         assert row["m"] == b // 60_000_000 - a // 60_000_000
         assert row["s"] == b // 1_000_000 - a // 1_000_000
+
+
+def test_tokens_match_plain_python_rule(spark):
+    import random
+    import re
+    rnd = random.Random(9)
+    # Made-up list texts mixing valid ids, spacing, empty pieces and junk tokens.
+    pieces = ["3", " 7", "12 ", " 040 ", "", " ", "+5", "-2", "x1", "3.0", "99999999999999999999"]
+    texts = [",".join(rnd.choice(pieces) for _ in range(rnd.randrange(0, 6))) for _ in range(400)] + [None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select("s", list_tokens("s").alias("tokens"),
+                    F.transform(list_tokens("s"), lambda t: token_id(t)).alias("ids")).collect()
+    for row in got:
+        if row["s"] is None:
+            assert row["tokens"] is None
+            continue
+        want = [p.strip(" ") for p in row["s"].split(",") if p.strip(" ")]
+        assert row["tokens"] == want
+        ids = [int(t) if re.fullmatch(r"[+-]?[0-9]+", t) and abs(int(t)) < 2**63 else None for t in want]
+        assert row["ids"] == ids
