@@ -30,7 +30,6 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.ui.enabled": "false",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
