@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, packing
+from tillroll.llm import compression_quality, decontamination, packing, quality_rules, toxicity
+from tillroll.llm.labelled import id_remainder, labelled_sample
 from tillroll.llm.tables import read_documents
 
 
@@ -26,3 +27,32 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def toxicity_predictions(spark: SparkSession, folder: str, per_class: int = 4000, longest: int = 50_000) -> DataFrame:
+    """Toxicity of each document, learnt from at most ``per_class`` labelled texts of either kind.
+
+    Two thirds of the ids may be learnt from; ``held_out`` marks the rest.
+    """
+    docs, held_out = read_documents(spark, folder), id_remainder(F.col("doc_id"), 3) == 1
+    sample = labelled_sample(docs, read_documents(spark, folder, "labels"), "toxic", ~held_out, per_class, longest)
+    scored = toxicity.toxicity_scores(docs.select("doc_id", "text"), toxicity.train(sample))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_predictions(spark: SparkSession, folder: str, per_class: int = 2000, longest: int = 50_000) -> DataFrame:
+    """Quality of each document, learnt from at most ``per_class`` labelled texts of either kind.
+
+    Four fifths of the ids may be learnt from; ``held_out`` marks the rest.
+    """
+    docs, held_out = read_documents(spark, folder), id_remainder(F.col("doc_id"), 5) == 0
+    sample = labelled_sample(docs, read_documents(spark, folder, "labels"), "quality", ~held_out, per_class, longest)
+    scored = compression_quality.quality_scores(docs.select("doc_id", "text"), compression_quality.train(sample))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_rules_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Length, symbol and repetition counts of each document, and whether the quality rules keep it."""
+    judged = quality_rules.judged(read_documents(spark, folder).select("doc_id", "lang", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "character_distance", "word_distance")
