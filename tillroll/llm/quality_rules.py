@@ -15,6 +15,7 @@ from tillroll.llm.tables import written
 
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
+SENTENCE_MARKS = ".,;:!?'\"()"
 
 #: Frequent function words by language.
 COMMON_WORDS = {
@@ -96,10 +97,10 @@ def text_statistics(docs: DataFrame, text_column: str = "text", language_column:
         language.alias("_language"),
         F.char_length(text).alias("_length"), (F.octet_length(text) - F.char_length(text)).alias("_wide"),
         _count_of(text, "A-Z").alias("_capitals"), _count_of(text, "0-9").alias("_digits"),
-        _count_of(text, SYMBOLS).cast("long").alias("n_symbols"), _count_of(text, r"!-\/:-@\[-`{-~").alias("_marks"),
+        _count_of(text, SYMBOLS).cast("long").alias("n_symbols"), _count_of(text, SENTENCE_MARKS).alias("_marks"),
         repeated_lines(text).cast("long").alias("n_dup_lines"),
         bound(F.array_remove(F.split(text, f"[{SPACE}]+"), ""), measured).alias("_w"))
-    classes = [F.col("_capitals"), F.col("_digits"), F.col("n_symbols"), F.col("_marks") - F.col("n_symbols"),
+    classes = [F.col("_capitals"), F.col("_digits"), F.col("n_symbols"), F.col("_marks"),
                F.col("_length") - F.col("_w.word_chars"), F.col("_wide")]
     return counted.select(
         *[c for c in counted.columns if not c.startswith("_")], "_w.n_words", "_w.word_chars", "_w.n_repeat_words", "_language",
