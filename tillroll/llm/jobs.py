@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import compression_quality, decontamination, packing, quality_rules, toxicity
+from tillroll.llm import (compression_quality, decontamination, licences, packing, quality_rules, secrets, token_counts,
+                          toxicity)
 from tillroll.llm.labelled import id_remainder, labelled_sample
 from tillroll.llm.tables import read_documents
 
@@ -56,3 +57,31 @@ def quality_rules_report(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judged(read_documents(spark, folder).select("doc_id", "lang", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "character_distance", "word_distance")
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences that documents are, or hold as a paragraph or line."""
+    return licences.licences(read_documents(spark, folder))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document, with how many look live and how many are widely copied examples."""
+    found = secrets.secrets(read_documents(spark, folder))
+    kinds = F.array(*map(F.lit, secrets.KINDS))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number_of(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number_of(k).alias(f"n_{secrets.KINDS[k]}") for k in range(secrets.BASE)]
+    base = F.filter("spans", lambda s: s["kind"] < secrets.BASE)
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), "n_live", "n_examples")
+
+
+def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return token_counts.section_tokens(read_documents(spark, folder), token_counts.read_ranks())

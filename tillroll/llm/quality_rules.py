@@ -70,8 +70,10 @@ def _common_counts(ws: Column, language: Column) -> Column:
     ranks = len(next(iter(COMMON_WORDS.values())))
 
     def counts(found: Column) -> Column:
-        each = [F.size(F.filter(found, lambda r, k=k: r == k)) for k in range(1, ranks + 1)]
-        return F.array(*each)
+        def number_of(rank: int) -> Column:
+            return F.size(F.filter(found, lambda r: r == rank))
+
+        return F.array(*map(number_of, range(1, ranks + 1)))
 
     def ranked(listed: Column) -> Column:
         places = F.transform(ws, lambda w: F.array_position(listed, w).cast("int"))
