@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (compression_quality, decontamination, licences, near_duplicates, packing, quality_rules, secrets,
-                          token_counts, toxicity)
+from tillroll.llm import (compression_quality, decontamination, licences, line_duplicates, near_duplicates, packing,
+                          quality_rules, secrets, token_counts, toxicity)
 from tillroll.llm.labelled import id_remainder, labelled_sample
 from tillroll.llm.tables import read_documents
 
@@ -90,3 +90,9 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that each document belongs to, named by its least document id."""
     return near_duplicates.near_duplicates(read_documents(spark, folder)).select("doc_id", "class_id", "class_size", "first")
+
+
+def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages that it repeats from earlier ones."""
+    return line_duplicates.without_repeated_lines(read_documents(spark, folder)) \
+        .select("doc_id", "text", "removed_words", "removed_lines")
