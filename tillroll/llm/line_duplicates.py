@@ -24,7 +24,7 @@ from tillroll.llm.words import LOWER, span_hashes, word_spans
 #: A sentence with fewer words is joined to the next one.
 SHORTEST = 4
 #: Words of the smallest block that is deleted.
-LEAST_WORDS = 25
+LEAST_WORDS = 16
 
 
 def lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
