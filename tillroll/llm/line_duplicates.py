@@ -203,7 +203,8 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
     found = written(found.filter(F.size("repeated") > 0).groupBy("later").agg(
         F.array_distinct(F.flatten(F.collect_list("repeated"))).alias("repeated")), "repeated-lines")
 
-    joined = docs.withColumn("later", name).join(found, "later", "left").drop("later")
+    # the list grows with the corpus, so it is joined by a shuffle at every size
+    joined = docs.withColumn("later", name).join(found.hint("merge"), "later", "left").drop("later")
     schema = T.StructType([*docs.schema.fields, T.StructField("removed_words", T.LongType()), T.StructField("removed_lines", T.LongType())])
 
     columns = docs.columns
