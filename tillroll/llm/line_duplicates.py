@@ -123,6 +123,13 @@ def repeated_blocks(earlier: list[int], later: list[int], words: list[int], leas
     return found
 
 
+def _few_rows(batches, rows: int = 250):
+    """Smaller batches, as lists take far more memory in Python than in Arrow."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _partners(least_words: int):
     """For each document with repeated lines the earlier documents to align it with.
 
@@ -130,7 +137,7 @@ def _partners(least_words: int):
     those with no rarer line beside them.
     """
     def chosen(batches):
-        for batch in batches:
+        for batch in _few_rows(batches):
             rows, partners = [], []
             for row, found in enumerate(batch.column("found").to_pylist()):
                 found.sort(key=lambda x: x["line"])
@@ -155,7 +162,7 @@ def _partners(least_words: int):
 
 def _compared(least_words: int):
     def compare(batches):
-        for batch in batches:
+        for batch in _few_rows(batches):
             earlier, later, words = [batch.column(k).to_pylist() for k in ("earlier_lines", "lines", "words")]
             found = [repeated_blocks(*x, least_words) for x in zip(earlier, later, words)]
             yield pa.RecordBatch.from_arrays([batch.column("later"), pa.array(found, pa.list_(pa.int32()))], names=["later", "repeated"])
