@@ -43,7 +43,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
     others = written(near_duplicates.near_duplicates(docs).filter(~F.col("first")).select("doc_id", "text_digest"), "duplicates")
-    return docs.join(others, _same_document(docs, others), "left_anti")
+    return docs.join(others.hint("merge"), _same_document(docs, others), "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -152,7 +152,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
 
     for side in ("a", "b"):
         named = texts.select(F.col("content").alias(side), F.col("hashes").alias(f"{side}_hashes"), F.col("counts").alias(f"{side}_counts"))
-        pairs = pairs.join(named, side)
+        pairs = pairs.join(named.hint("merge"), side)
     return pairs.select("a", "b", "a_hashes", "a_counts", "b_hashes", "b_counts").mapInArrow(compare, "a binary, b binary")
 
 
@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILAR, rounds: int = 4
             needed = members.select("content").union(members.select("centre")).distinct()
             chosen = written(texts.join(needed, "content").select("content", "doc_id", "text_digest"), "compared-texts")
             same = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (docs["text_digest"] == chosen["text_digest"])
-            compared = written(_multisets(docs.join(chosen, same).select("content", "text")).dropDuplicates(["content"]), "multisets")
+            compared = written(_multisets(docs.join(chosen.hint("merge"), same).select("content", "text")).dropDuplicates(["content"]), "multisets")
         found = written(_verified(pairs, compared, threshold), "verified")
         links = found if links is None else links.union(found)
         if found.isEmpty():
