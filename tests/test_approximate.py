@@ -44,8 +44,8 @@ def test_quantiles_within_rank_tolerance(spark, data_dir):
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= tol
 
 
-def test_top_extras_counts_heavy_hitters(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
-    got = {r[0]: r[1] for r in jobs.approx_top_extras(spark, folder).collect()}
-    usage = jobs.top_extra(spark, folder).collect()[0][0]
-    assert usage in got
+def test_top_extras_counts_every_token(spark):
+    from tillroll.plans import ingredients
+    lines = spark.createDataFrame([("1, 2",), ("2",), ("2",), (None,), ("97",)], "extras string")
+    toppings = spark.createDataFrame([(1, "Olive"), (2, "Basil"), (3, "Tuna")], "topping_id long, topping_name string")
+    assert {tuple(r) for r in ingredients.top_extras(lines, toppings).collect()} == {("Olive", 1), ("Basil", 3)}

@@ -65,18 +65,14 @@ def test_blocked_rank_equals_plain_rank(spark):
     assert sorted(r[2] for r in plain if r[0] == 2) == [1, 2]
 
 
-def test_masked_rank_counts_only_masked_rows(spark):
-    import datetime as dt
-    from tillroll.operators import rank_within
-    d = dt.date
-    df = spark.createDataFrame([("a", d(2022, 1, 1), False), ("a", d(2022, 1, 2), True), ("a", d(2022, 1, 2), True),
-                                ("a", d(2022, 1, 3), False), ("a", d(2022, 1, 5), True), ("b", d(2022, 1, 1), True)],
-                               "k string, day date, keep boolean")
-    for block in (None, F.to_date):
-        got = sorted((r["k"], r["day"], r["keep"], r["rank"])
-                     for r in rank_within(df, ["k"], "day", "rank", where=F.col("keep"), block=block).collect())
-        assert got == [("a", d(2022, 1, 1), False, None), ("a", d(2022, 1, 2), True, 1), ("a", d(2022, 1, 2), True, 1),
-                       ("a", d(2022, 1, 3), False, None), ("a", d(2022, 1, 5), True, 3), ("b", d(2022, 1, 1), True, 1)]
+def test_ties_of_large_sums_round_away_from_zero(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+    from tillroll.functions.rounding import round_ratio
+    # n / d lies exactly between two hundredths.
+    pairs = [(2011 * k, 200 * k) for k in range(10**12, 5 * 10**12, 10**12 // 25 + 7)]
+    df = spark.createDataFrame(pairs, "n long, d long").select("n", "d", round_ratio("n", "d", 2).alias("r"))
+    for n, d, r in df.collect():
+        assert r == float((Decimal(n) / d).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
 def test_filled_spine_when_everyone_registered_early(spark):

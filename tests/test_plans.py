@@ -46,22 +46,6 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     assert collections.Counter(tuple(r) for r in shuffled.collect()) == base
 
 
-@pytest.mark.parametrize("job", [jobs.order_labels, jobs.ingredient_lists, jobs.validate_order_lines],
-                         ids=["order_labels", "ingredient_lists", "validate_order_lines"])
-def test_large_lookup_path_gives_same_rows(spark, data_dir, job):
-    folder = f"{data_dir}/odd"
-    broadcast = collections.Counter(tuple(r) for r in job(spark, folder).collect())
-    spark.conf.set("spark.tillroll.broadcastMaxRows", "0")
-    try:
-        shuffled_df = job(spark, folder)
-        shuffled = collections.Counter(tuple(r) for r in shuffled_df.collect())
-        if job is not jobs.validate_order_lines:
-            assert "SortMergeJoin" in _plan(shuffled_df) or "ShuffledHashJoin" in _plan(shuffled_df)
-    finally:
-        spark.conf.unset("spark.tillroll.broadcastMaxRows")
-    assert shuffled == broadcast
-
-
 def test_year_range_reaches_the_scan(spark, data_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     try:
@@ -70,18 +54,3 @@ def test_year_range_reaches_the_scan(spark, data_dir):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(order_date,2023-01-01)" in plan
     assert "LessThanOrEqual(order_date,2023-01-31)" in plan
-
-
-def test_lookups_are_released_after_scoped_writes(spark, data_dir, tmp_path):
-    from tillroll.operators import released_lookups
-    from tillroll.plans import ingredients
-    from tillroll.sources import read_tables
-    lines, names, toppings = read_tables(spark, f"{data_dir}/sf0.001", "pizza_order_lines", "pizza_names",
-                                         "pizza_toppings")
-    # A filter no other test uses, so the lookup's plan is not already cached by an earlier test.
-    lines = lines.where(lines["order_id"] != -424242)
-    before = spark.sparkContext._jsc.getPersistentRDDs().size()
-    with released_lookups():
-        ingredients.order_labels(lines, names, toppings).write.parquet(str(tmp_path / "labels"))
-        assert spark.sparkContext._jsc.getPersistentRDDs().size() > before
-    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before

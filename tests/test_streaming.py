@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tillroll.plans import delivery, ingredients, quality
+from tillroll.plans.ratings import latest_ratings
 from tillroll.sources import TableStore, read_table, read_tables, stream_table
 from tillroll.streaming import deliveries as stream_deliveries
 from tillroll.streaming import order_lines as stream_lines
@@ -91,7 +92,7 @@ def test_stream_success_rate_and_ratings_equal_batch(spark, data_dir):
     batch = delivery.runner_success_rate(deliveries)
     assert _bag(rates.select("runner_id", "successful_delivery_percentage")) == _bag(batch)
     upserted = stream_deliveries.ratings_upsert(store, stream_table(spark, source, "runner_ratings"), deliveries)
-    assert _bag(upserted) == _bag(delivery.latest_valid_ratings(ratings, deliveries).select("order_id", "ratings", "rated_at"))
+    assert _bag(upserted) == _bag(latest_ratings(ratings, deliveries).select("order_id", "ratings", "rated_at"))
 
 
 def test_stream_topping_usage_equals_batch(spark, data_dir):
@@ -106,3 +107,15 @@ def test_stream_topping_usage_equals_batch(spark, data_dir):
     got = stream_lines.topping_usage(store, stream_table(spark, landing, "pizza_order_lines", 1),
                                      deliveries, recipes, toppings)
     assert _bag(got) == _bag(ingredients.ingredient_usage(lines, deliveries, recipes, toppings))
+
+
+def test_streams_read_folders_of_files(spark, data_dir, tmp_path):
+    deliveries, ratings = read_tables(spark, f"{data_dir}/sf0.001", "pizza_deliveries", "runner_ratings")
+    deliveries.repartition(3).write.parquet(str(tmp_path / "in" / "pizza_deliveries.parquet"))
+    ratings.repartition(3).write.parquet(str(tmp_path / "in" / "runner_ratings.parquet"))
+    store = TableStore(spark, str(tmp_path / "out"))
+    rates = stream_deliveries.runner_success_rate(store, stream_table(spark, str(tmp_path / "in"), "pizza_deliveries"))
+    assert _bag(rates.select("runner_id", "successful_delivery_percentage")) == _bag(delivery.runner_success_rate(deliveries))
+    stream = stream_table(spark, str(tmp_path / "in"), "runner_ratings", 1)
+    merged = stream_deliveries.ratings_upsert(store, stream, deliveries)
+    assert _bag(merged) == _bag(latest_ratings(ratings, deliveries).select("order_id", "ratings", "rated_at"))

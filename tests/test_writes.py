@@ -25,7 +25,8 @@ def test_menu_extension_is_idempotent(spark, data_dir):
     assert recipes.where("pizza_id = 3").count() == 1
     row = recipes.where("pizza_id = 3").collect()[0]
     assert row["toppings"] == ", ".join(str(i) for i in range(1, 41))
-    assert _bag(jobs.add_recipe(spark, folder)) == _bag(recipes)
+    once = _bag(recipes)
+    assert _bag(jobs.add_recipe(spark, folder)) == once
 
 
 def test_ratings_table_rebuild_and_upsert(spark, data_dir):
@@ -85,12 +86,13 @@ def test_batches_overwrite_and_count_each_report(spark, data_dir):
 def test_validation_splits_every_row(spark, data_dir):
     folder = f"{data_dir}/odd"
     lines, deliveries, ratings_ = read_tables(spark, folder, "pizza_order_lines", "pizza_deliveries", "runner_ratings")
-    for job, table, source in [(jobs.validate_order_lines, "pizza_order_lines_checked", lines),
-                               (jobs.validate_deliveries, "pizza_deliveries_checked", deliveries),
-                               (jobs.validate_ratings, "runner_ratings_checked", ratings_)]:
+    for job, table, source in [(jobs.validate_order_lines, "pizza_order_lines_clean", lines),
+                               (jobs.validate_deliveries, "pizza_deliveries_clean", deliveries),
+                               (jobs.validate_ratings, "runner_ratings_clean", ratings_)]:
         rejected = job(spark, folder).count()
-        accepted = store_for(spark, folder).read(table).where("outcome = 'accepted'").count()
-        assert accepted + rejected == source.count()
+        clean = store_for(spark, folder).read(table)
+        assert sorted(clean.columns) == sorted(source.columns)
+        assert clean.count() + rejected == source.count()
 
 
 BATCH_PARTS = {
@@ -145,3 +147,31 @@ def test_menu_extension_skips_existing_id(spark, tmp_path):
     fresh = TableStore(spark, str(tmp_path / "fresh"))
     added = menu.add_recipe(fresh, spark.createDataFrame([], PIZZA_RECIPES), toppings)
     assert [tuple(r) for r in added.collect()] == [(3, "1, 2, 10")]
+
+
+def test_menu_extension_follows_its_input(spark, tmp_path):
+    from tillroll.plans import menu
+    from tillroll.sources import TableStore
+    from tillroll.sources.schemas import PIZZA_NAMES
+    store = TableStore(spark, str(tmp_path))
+    menu.add_product(store, spark.createDataFrame([(1, "Meatlovers")], PIZZA_NAMES))
+    grown = menu.add_product(store, spark.createDataFrame([(1, "Meatlovers"), (2, "Vegetarian")], PIZZA_NAMES))
+    assert sorted(r["pizza_id"] for r in grown.collect()) == [1, 2, 3]
+
+
+def test_validation_accepts_tables_without_rows(spark, data_dir, tmp_path):
+    from tillroll.plans import quality
+    from tillroll.sources import TableStore
+    lines, deliveries, ratings_, names, toppings, couriers = read_tables(
+        spark, f"{data_dir}/sf0.001", "pizza_order_lines", "pizza_deliveries", "runner_ratings", "pizza_names",
+        "pizza_toppings", "pizza_couriers")
+    store = TableStore(spark, str(tmp_path))
+    assert quality.validate_order_lines(store, lines.limit(0), names, toppings).count() == 0
+    assert quality.validate_deliveries(store, deliveries.limit(0), couriers).count() == 0
+    assert quality.validate_ratings(store, ratings_.limit(0), deliveries).count() == 0
+
+
+def test_reports_keep_one_row_per_order_when_lines_disagree(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    report = jobs.delivery_report(spark, folder)
+    assert report.count() == report.select("order_id").distinct().count()

@@ -3,8 +3,8 @@
 Rounding a floating-point quotient can land on the wrong side of a tie
 (1.005 is stored as 1.00499...).  Here the quotient is never formed in
 floating point before rounding: for integral ``num`` and positive ``den``
-the result is ``sign(num) * floor((2*|num|*10^p + den) / (2*den)) / 10^p``.
-Integer operands stay exact while ``|num| * 10^p`` is below 2^52.
+the result is ``sign(num) * ((2*|num|*10^p + den) div (2*den)) / 10^p`` in
+whole-number division, exact while ``2 * |num| * 10^p`` fits a BIGINT.
 """
 
 from pyspark.sql import Column
@@ -23,6 +23,6 @@ def round_ratio(num, den, places: int) -> Column:
     scale = 10 ** places
     n = _col(num).cast("bigint") * F.lit(scale)
     d = _col(den).cast("bigint")
-    magnitude = F.floor((F.abs(n) * F.lit(2) + d) / (d * F.lit(2)))
+    magnitude = F.call_function("div", F.abs(n) * F.lit(2) + d, F.when(d != F.lit(0), d * F.lit(2)))
     rounded = F.signum(n) * magnitude / F.lit(float(scale))
     return F.when(d.isNotNull() & (d != F.lit(0)) & n.isNotNull(), rounded.cast("double"))

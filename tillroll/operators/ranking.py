@@ -1,20 +1,12 @@
 """SQL ``RANK()`` within a partition that stays balanced when one key is hot.
 
 ``rank = 1 + number of rows in the partition with a smaller order value``;
-equal values (NULLs included) share a rank and gaps follow ties.
+equal values share a rank, gaps follow ties, and NULLs come last.
 
-With ``block`` - a coarsening of the order value that never decreases as
-the value grows, such as the day of a timestamp - the rank is computed in
-two parts:
-
-* ``RANK()`` over the rows of one (key, block), a window whose partitions
-  are bounded by one block of one key, however many rows the key has;
-* plus the number of the key's rows in earlier blocks: rows are counted per
-  (key, block) - a partial aggregate - and a running sum over those counts
-  (one row per block) gives each block's offset.
-
-The rows are shuffled once, for the window; the offsets are a small table.
-Without ``block`` this is a plain window over the key.
+``block`` coarsens the order value without ever decreasing as it grows, such
+as the day of a timestamp.  ``RANK()`` runs over one block of one key, and the
+key's rows in earlier blocks are added from a small table of counts.  Rows
+without an order value all share one rank, which is counted and never sorted.
 """
 
 from __future__ import annotations
@@ -25,42 +17,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _sorted(col: Column, nulls_last: bool) -> Column:
-    return col.asc_nulls_last() if nulls_last else col.asc_nulls_first()
+def _joined(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = counts.select(*[F.col(k).alias(f"_rk_k_{k}") for k in keys], "_rk_before")
+    same = [F.col(k).eqNullSafe(F.col(f"_rk_k_{k}")) for k in keys]
+    return rows.join(renamed, same, "left").drop(*[f"_rk_k_{k}" for k in keys])
 
 
 def rank_within(df: DataFrame, partition: Sequence[str], order: str, rank_col: str,
-                nulls_last: bool = True, where: Column | None = None,
-                block: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Add ``rank_col`` (INT) ranking ``order`` ascending within ``partition``.
-
-    With ``where``, only rows satisfying it are ranked (and counted); other
-    rows get NULL.  ``block`` maps an order value to its block (see module
-    notes); it must never decrease as the order value grows.
-    """
+                block: Callable[[Column], Column] = lambda value: value) -> DataFrame:
+    """Add ``rank_col`` (INT) ranking ``order`` ascending within ``partition``."""
     keys = list(partition)
-    if where is not None:
-        df = df.withColumn("_rk_in", F.coalesce(where, F.lit(False)))
-        keys.append("_rk_in")
-    window_keys = keys + (["_rk_blk"] if block else [])
-    if block:
-        df = df.withColumn("_rk_blk", block(F.col(order)))
-    within = F.rank().over(Window.partitionBy(*window_keys).orderBy(_sorted(F.col(order), nulls_last)))
-    ranked = df.withColumn("_rk_within", within)
-    rank = F.col("_rk_within")
-    drop = ["_rk_within"]
-    if block:
-        per_block = df.groupBy(*keys, "_rk_blk").agg(F.count(F.lit(1)).alias("_rk_n"))
-        earlier = (Window.partitionBy(*keys).orderBy(_sorted(F.col("_rk_blk"), nulls_last))
-                   .rowsBetween(Window.unboundedPreceding, -1))
-        offsets = per_block.select(*[F.col(k).alias(f"_rk_o_{k}") for k in keys], F.col("_rk_blk").alias("_rk_o_blk"),
-                                   F.coalesce(F.sum("_rk_n").over(earlier), F.lit(0)).alias("_rk_off"))
-        cond = [F.col(k).eqNullSafe(F.col(f"_rk_o_{k}")) for k in keys]
-        cond.append(F.col("_rk_blk").eqNullSafe(F.col("_rk_o_blk")))
-        ranked = ranked.join(offsets, cond, "left")
-        rank = rank + F.col("_rk_off")
-        drop += [f"_rk_o_{k}" for k in keys] + ["_rk_o_blk", "_rk_off", "_rk_blk"]
-    if where is not None:
-        rank = F.when(F.col("_rk_in"), rank)
-        drop.append("_rk_in")
-    return ranked.withColumn(rank_col, rank.cast("int")).drop(*drop)
+    timed = df.where(F.col(order).isNotNull()).withColumn("_rk_block", block(F.col(order)))
+    counts = timed.groupBy(*keys, "_rk_block").agg(F.count(F.lit(1)).alias("_rk_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_rk_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_rk_before", F.sum("_rk_n").over(earlier))
+    within = F.rank().over(Window.partitionBy(*keys, "_rk_block").orderBy(order))
+    ranked = _joined(timed.withColumn("_rk", within), offsets, [*keys, "_rk_block"]).drop("_rk_block")
+    totals = counts.groupBy(*keys).agg(F.sum("_rk_n").alias("_rk_before"))
+    last = _joined(df.where(F.col(order).isNull()).withColumn("_rk", F.lit(1)), totals, keys)
+    rank = F.col("_rk") + F.coalesce("_rk_before", F.lit(0))
+    return ranked.unionByName(last).withColumn(rank_col, rank.cast("int")).drop("_rk", "_rk_before")

@@ -16,8 +16,9 @@ from pyspark.sql.types import DecimalType
 
 from tillroll.functions.rounding import round_ratio
 from tillroll.functions.timeparts import minutes_crossed, seconds_crossed
-from tillroll.operators import (date_spine, extreme_rows, latest_per_key, least_squares,
+from tillroll.operators import (date_spine, extreme_rows, least_squares,
                                 period_counts, rank_within, rollup_then_join, success_rate)
+from tillroll.plans.ratings import latest_ratings
 from tillroll.plans.orders import ORIGIN
 
 DISTANCE_SUM = DecimalType(38, 1)
@@ -28,10 +29,16 @@ def _delivered(deliveries: DataFrame) -> DataFrame:
 
 
 def _order_times(lines: DataFrame) -> DataFrame:
-    """(order_id, order_time) pairs, one per order (an order's lines share its time)."""
+    """The distinct (order_id, order_time) pairs."""
     return lines.select("order_id", "order_time").distinct()
 
 
+def _order_starts(lines: DataFrame) -> DataFrame:
+    """One row per order: its earliest time and its number of lines."""
+    return lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"),
+                                         F.count(F.lit(1)).alias("number_of_pizza_per_order"))
+
+
 def _tenths(col: str = "distance") -> F.Column:
     return (F.col(col) * F.lit(10)).cast("bigint")
 
@@ -60,10 +67,6 @@ def pickup_minutes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return per_runner.select("runner_id", round_ratio("_sum", "_n", 0).alias("avg_time_needed_for_pickup_min"))
 
 
-def _order_sizes(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("number_of_pizza_per_order"))
-
-
 def prep_by_size(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Mean order-to-pickup seconds per order size (delivered orders), 2 places."""
     joined = rollup_then_join(lines, _delivered(deliveries).select("order_id", "pickup_time"), "order_id",
@@ -91,7 +94,7 @@ def duration_range(deliveries: DataFrame) -> DataFrame:
 
 
 def _pickup_rank(df: DataFrame, alias: str) -> DataFrame:
-    return rank_within(df, ["runner_id"], "pickup_time", alias, nulls_last=True, block=F.to_date)
+    return rank_within(df, ["runner_id"], "pickup_time", alias, block=F.to_date)
 
 
 def duration_extremes(deliveries: DataFrame) -> DataFrame:
@@ -147,7 +150,7 @@ def cancellation_reasons(deliveries: DataFrame) -> DataFrame:
 
 def prep_time_fit(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Least-squares line of order-to-pickup seconds against pizzas per order."""
-    sizes = _order_sizes(lines)
+    sizes = _order_starts(lines)
     delivered = (_delivered(deliveries).where(F.col("pickup_time").isNotNull())
                  .select("order_id", "pickup_time"))
     points = sizes.join(delivered, "order_id").select(
@@ -164,13 +167,6 @@ def speed_trend(deliveries: DataFrame) -> DataFrame:
     return least_squares(ranked, "x", "y", keys=["runner_id"]).select("runner_id", "n", "slope")
 
 
-def latest_valid_ratings(ratings: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per delivered order, its 1-5 rating with the latest rated_at (ties to the highest)."""
-    valid = (ratings.where(F.col("ratings").between(1, 5))
-             .join(_delivered(deliveries).select("order_id"), "order_id", "left_semi"))
-    return latest_per_key(valid, "order_id", "rated_at", "ratings")
-
-
 def runner_scorecard(couriers: DataFrame, deliveries: DataFrame, lines: DataFrame,
                      ratings: DataFrame) -> DataFrame:
     """One row per courier: orders, delivered, success %, pickup minutes, distance, rating."""
@@ -179,7 +175,7 @@ def runner_scorecard(couriers: DataFrame, deliveries: DataFrame, lines: DataFram
         F.count(F.lit(1)).alias("orders"),
         F.count(F.when(delivered, F.lit(1))).alias("delivered"),
         F.sum(F.when(delivered, F.col("distance"))).cast(DISTANCE_SUM).alias("total_distance"))
-    pickups = _order_times(lines).join(
+    pickups = _order_starts(lines).join(
         _delivered(deliveries).where(F.col("pickup_time").isNotNull())
         .select("order_id", "runner_id", "pickup_time"), "order_id")
     minutes = minutes_crossed("order_time", "pickup_time")
@@ -213,7 +209,7 @@ def pickup_minute_quantiles(lines: DataFrame, deliveries: DataFrame, accuracy: i
     ``percentile_approx`` keeps a bounded-size quantile summary per courier
     (rank error at most n / accuracy), merged across partitions.
     """
-    pickups = _order_times(lines).join(
+    pickups = _order_starts(lines).join(
         _delivered(deliveries).where(F.col("pickup_time").isNotNull())
         .select("order_id", "runner_id", "pickup_time"), "order_id")
     minutes = minutes_crossed("order_time", "pickup_time")
@@ -247,7 +243,7 @@ def rating_trend(ratings: DataFrame, deliveries: DataFrame, days: int = 28) -> D
     rated - so its size is bounded by the calendar, not by the courier's
     volume.  The mean is rounded to 2 places, half away from zero.
     """
-    latest = latest_valid_ratings(ratings, deliveries).join(
+    latest = latest_ratings(ratings, deliveries).join(
         _delivered(deliveries).select("order_id", "runner_id"), "order_id")
     daily = (latest.groupBy("runner_id", F.to_date("rated_at").alias("rated_date"))
              .agg(F.count(F.lit(1)).alias("ratings"), F.sum("ratings").alias("_sum")))

@@ -118,17 +118,12 @@ def usage_by_month(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame,
     return _variant_usage(counted, ["month"], recipes, toppings).select("month", "topping_name", "total_qty")
 
 
-def top_extras(lines: DataFrame, toppings: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """Extra toppings whose count exceeds ``min_share`` of all known extras tokens.
+def top_extras(lines: DataFrame, toppings: DataFrame) -> DataFrame:
+    """How often each known topping is an extra.
 
-    Counts are exact: lines are counted per distinct extras list (partial
-    aggregation collapses repeats map-side) and only distinct lists are
-    exploded, so the cost is a single pass with a tiny shuffle - cheaper
-    than maintaining a sketch, and within any sketch's error bound.
+    Lines are counted per distinct extras list first, and only distinct lists
+    are exploded.  That makes the counts exact for less than a sketch costs.
     """
     per_list = lines.where(F.col("extras").isNotNull()).groupBy("extras").agg(F.count(F.lit(1)).alias("_rows"))
-    per_name = (exploded_ids(per_list, "extras", "topping_id").join(toppings, "topping_id")
-                .groupBy("topping_name").agg(F.sum("_rows").alias("approx_count")))
-    total = per_name.agg(F.sum("approx_count")).scalar()
-    return (per_name.where(F.col("approx_count") > total * F.lit(min_share))
-            .select("topping_name", F.col("approx_count").cast("bigint").alias("approx_count")))
+    return (exploded_ids(per_list, "extras", "topping_id").join(toppings, "topping_id")
+            .groupBy("topping_name").agg(F.sum("_rows").cast("bigint").alias("approx_count")))

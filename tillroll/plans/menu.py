@@ -1,8 +1,8 @@
 """Menu extension: add a pizza name and its recipe to the catalog tables.
 
-The catalog tables live in the job's table store, seeded from the input
-tables on first use.  Inserts are keyed by pizza_id and skip ids already
-present, so rerunning a change adds nothing.
+The extended tables live in the job's table store and are written afresh from
+the input tables on every run.  An id that is already there is left as it is,
+so rerunning a change adds nothing.
 """
 
 from __future__ import annotations
@@ -18,32 +18,26 @@ NEW_PIZZA_ID = 3
 NEW_PIZZA_NAME = "Supreme"
 
 
-def _seeded(store: TableStore, name: str, source: DataFrame, schema) -> DataFrame:
-    if not store.exists(name):
-        store.write(source.select(*schema.fieldNames()), name)
-    return store.read(name, schema)
-
-
-def _insert_missing(store: TableStore, name: str, rows: DataFrame, current: DataFrame, schema) -> DataFrame:
-    new_rows = rows.join(current.select("pizza_id"), "pizza_id", "left_anti")
-    store.write(new_rows.select(*schema.fieldNames()), name, mode="append")
+def _extended(store: TableStore, name: str, source: DataFrame, row: DataFrame, schema) -> DataFrame:
+    """Write ``source`` afresh, with ``row`` unless its pizza id is there, and return the table."""
+    columns = schema.fieldNames()
+    new = row.join(source.select("pizza_id"), "pizza_id", "left_anti")
+    store.write(source.select(*columns).unionByName(new.select(*columns)), name)
     return store.read(name, schema)
 
 
 def add_product(store: TableStore, names: DataFrame, pizza_id: int = NEW_PIZZA_ID,
                 pizza_name: str = NEW_PIZZA_NAME) -> DataFrame:
     """Append (pizza_id, pizza_name) to the names table unless the id exists; return the table."""
-    current = _seeded(store, "pizza_names", names, PIZZA_NAMES)
     row = store.spark.createDataFrame([(pizza_id, pizza_name)], PIZZA_NAMES)
-    return _insert_missing(store, "pizza_names", row, current, PIZZA_NAMES)
+    return _extended(store, "pizza_names", names, row, PIZZA_NAMES)
 
 
 def add_recipe(store: TableStore, recipes: DataFrame, toppings: DataFrame,
                pizza_id: int = NEW_PIZZA_ID) -> DataFrame:
     """Append a recipe for ``pizza_id`` listing every topping id ascending, unless one exists."""
-    current = _seeded(store, "pizza_recipes", recipes, PIZZA_RECIPES)
     ids = F.array_sort(F.collect_list("topping_id"))
     listing = F.array_join(F.transform(ids, lambda i: i.cast("string")), ", ")
     row = toppings.agg(listing.alias("toppings")).select(F.lit(pizza_id).cast("bigint").alias("pizza_id"),
                                                          "toppings")
-    return _insert_missing(store, "pizza_recipes", row, current, PIZZA_RECIPES)
+    return _extended(store, "pizza_recipes", recipes, row, PIZZA_RECIPES)

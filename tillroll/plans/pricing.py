@@ -98,8 +98,10 @@ def delivery_report(ratings_table: DataFrame, lines: DataFrame, deliveries: Data
     ``ratings_table`` is the per-order ratings table (order_id, ratings).
     """
     rated = ratings_table.select("order_id", "ratings").join(deliveries, "order_id")
-    joined = rollup_then_join(lines, rated, "order_id", ["customer_id", "order_time"],
-                              [F.count(F.lit(1)).alias("total_no_of_pizza_per_order")])
+    # Lines of an order that disagree count for one order, placed by the earliest line's customer.
+    first = F.min(F.struct("order_time", "customer_id"))
+    per_order = lines.groupBy("order_id").agg(first.alias("_first"), F.count(F.lit(1)).alias("total_no_of_pizza_per_order"))
+    joined = per_order.select("order_id", "_first.*", "total_no_of_pizza_per_order").join(rated, "order_id")
     return joined.select(
         "customer_id", "order_id", "runner_id", F.col("ratings").cast("int").alias("ratings"),
         "order_time", "pickup_time",

@@ -1,10 +1,9 @@
 """Ingest checks: validate input rows, keep the clean ones and quarantine the rest.
 
-Every check classifies each input row exactly once and writes the result in
-a single pass, partitioned by outcome: the clean table is the ``accepted``
-partition and the quarantine table the ``rejected`` one, so accepted plus
-rejected always equals the input.  Reasons are checked in a fixed order and
-the first that applies wins.
+Every check gives each input row one outcome.  Accepted rows go unchanged to
+the clean table, the others with their reason to the quarantine table, so the
+two always add up to the input.  Reasons are checked in a fixed order and the
+first that applies wins.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.tokens import is_integer_token, list_tokens, token_id
-from tillroll.operators import attach_by_variant, released_lookups, repeat_rows
+from tillroll.operators import attach_by_variant, repeat_rows
 from tillroll.sources.store import TableStore
 
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
@@ -30,15 +29,17 @@ def _first_reason(*checks: tuple[F.Column, str]) -> F.Column:
     return expr
 
 
+def quarantine_name(name: str) -> str:
+    return f"{name}_quarantine"
+
+
 def write_classified(store: TableStore, name: str, classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write rows with a ``reason`` (NULL = accepted) once; return (clean, quarantine) tables."""
-    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    with released_lookups():
-        store.write(classified.withColumn("outcome", outcome), name, partition_by=["outcome"])
-    table = store.read(name)
-    clean = table.where(F.col("outcome") == F.lit("accepted")).drop("outcome", "reason")
-    quarantine = table.where(F.col("outcome") == F.lit("rejected")).drop("outcome")
-    return clean, quarantine
+    """Write rows without a ``reason`` to the clean table ``name`` and the rest to its quarantine table."""
+    accepted = classified.where(F.col("reason").isNull()).drop("reason")
+    rejected = classified.where(F.col("reason").isNotNull())
+    store.write(accepted, name)
+    store.write(rejected, quarantine_name(name))
+    return store.read(name, accepted.schema), store.read(quarantine_name(name), rejected.schema)
 
 
 def classify_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def ingest_diner(store: TableStore, purchases: DataFrame, menu: DataFrame, membe
     """Load the restaurant tables; purchases of unknown products go to quarantine."""
     store.write(menu, "diner_menu")
     store.write(members, "diner_members")
-    _, quarantine = write_classified(store, "diner_purchases_checked", classify_purchases(purchases, menu))
+    _, quarantine = write_classified(store, "diner_purchases_clean", classify_purchases(purchases, menu))
     return quarantine.select(*PURCHASE_COLUMNS, "reason")
 
 
@@ -96,23 +97,25 @@ def classify_order_lines(lines: DataFrame, names: DataFrame, toppings: DataFrame
 
 
 def validate_order_lines(store: TableStore, lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    _, quarantine = write_classified(store, "pizza_order_lines_checked",
+    _, quarantine = write_classified(store, "pizza_order_lines_clean",
                                      classify_order_lines(lines, names, toppings))
     return quarantine.select(*LINE_COLUMNS, "reason")
 
 
 def classify_deliveries(deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
-    known = couriers.select("runner_id", F.lit(True).alias("_known"))
-    joined = deliveries.join(known, "runner_id", "left")
+    # Few ids are unknown, so that list is joined rather than all couriers: a busy courier stays spread out.
+    unknown = (deliveries.select("runner_id").distinct().join(couriers, "runner_id", "left_anti")
+               .select(F.col("runner_id").alias("_id"), F.lit(True).alias("_unknown")))
+    joined = deliveries.join(unknown, F.col("runner_id").eqNullSafe(F.col("_id")), "left")
     incomplete = F.col("cancellation").isNull() & (
         F.col("pickup_time").isNull() | F.col("distance").isNull() | F.col("duration").isNull())
-    reason = _first_reason((F.col("_known").isNull(), "unknown_runner"), (incomplete, "incomplete_delivery"),
+    reason = _first_reason((F.col("_unknown"), "unknown_runner"), (incomplete, "incomplete_delivery"),
                            (F.col("duration") == F.lit(0), "zero_duration"))
     return joined.select(*DELIVERY_COLUMNS, reason.alias("reason"))
 
 
 def validate_deliveries(store: TableStore, deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
-    _, quarantine = write_classified(store, "pizza_deliveries_checked", classify_deliveries(deliveries, couriers))
+    _, quarantine = write_classified(store, "pizza_deliveries_clean", classify_deliveries(deliveries, couriers))
     return quarantine.select(*DELIVERY_COLUMNS, "reason")
 
 
@@ -140,7 +143,7 @@ def classify_ratings(ratings: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def validate_ratings(store: TableStore, ratings: DataFrame, deliveries: DataFrame) -> DataFrame:
-    _, quarantine = write_classified(store, "runner_ratings_checked", classify_ratings(ratings, deliveries))
+    _, quarantine = write_classified(store, "runner_ratings_clean", classify_ratings(ratings, deliveries))
     return quarantine.select(*RATING_COLUMNS, "reason")
 
 
@@ -163,5 +166,6 @@ def catalog_problems(names: DataFrame, recipes: DataFrame, toppings: DataFrame)
 
 
 def check_catalog(store: TableStore, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    store.write(catalog_problems(names, recipes, toppings), "pizza_catalog_problems")
-    return store.read("pizza_catalog_problems")
+    problems = catalog_problems(names, recipes, toppings)
+    store.write(problems, "pizza_catalog_problems")
+    return store.read("pizza_catalog_problems", problems.schema)

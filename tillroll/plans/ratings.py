@@ -58,6 +58,11 @@ def _bucket(width: int) -> F.Column:
     return F.floor(F.col("order_id") / F.lit(width)).cast("bigint")
 
 
+def _by_range(rows: DataFrame) -> DataFrame:
+    """Gather rows by order range, so that a range gets a few files and not one from every task."""
+    return rows.repartitionByRange("bucket", "order_id")
+
+
 def read_merged(store: TableStore, table: str = MERGED_TABLE) -> DataFrame:
     return store.read(table, BUCKETED_SCHEMA).select(*MERGED_SCHEMA.fieldNames())
 
@@ -83,7 +88,7 @@ def merge_submissions(store: TableStore, table: str, submissions: DataFrame,
                             "order_id", "rated_at", "ratings")
     checkpoint_dir(store.spark)
     materialised = merged.withColumn("bucket", _bucket(bucket_width)).checkpoint(eager=True)
-    (materialised.select(*BUCKETED_SCHEMA.fieldNames()).write.mode("overwrite")
+    (_by_range(materialised.select(*BUCKETED_SCHEMA.fieldNames())).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(store.path(table)))
     return read_merged(store, table)
 
@@ -95,7 +100,7 @@ def upsert_ratings(store: TableStore, ratings: DataFrame, deliveries: DataFrame,
     valid = valid_submissions(ratings, deliveries)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     initial = latest_per_key(valid.where(F.col("rated_at") < cut), "order_id", "rated_at", "ratings")
-    store.write(initial.select(*MERGED_SCHEMA.fieldNames()).withColumn("bucket", _bucket(bucket_width)),
+    store.write(_by_range(initial.select(*MERGED_SCHEMA.fieldNames()).withColumn("bucket", _bucket(bucket_width))),
                 MERGED_TABLE, partition_by=["bucket"])
     later = valid.where(F.col("rated_at") >= cut)
     return merge_submissions(store, MERGED_TABLE, later, bucket_width)

@@ -2,7 +2,7 @@ WITH d AS (
   SELECT runner_id, COUNT(*) AS orders, COUNT(*) FILTER (WHERE cancellation IS NULL) AS delivered,
          CAST(SUM(distance) FILTER (WHERE cancellation IS NULL) AS DECIMAL(38,1)) AS total_distance
   FROM pizza_deliveries GROUP BY runner_id),
-t AS (SELECT DISTINCT order_id, order_time FROM pizza_order_lines),
+t AS (SELECT order_id, MIN(order_time) AS order_time FROM pizza_order_lines GROUP BY order_id),
 p AS (
   SELECT dd.runner_id, SUM(date_diff('minute', t.order_time, dd.pickup_time)) AS s, COUNT(*) AS c
   FROM t JOIN pizza_deliveries dd ON t.order_id = dd.order_id

@@ -2,14 +2,12 @@
 
 Job outputs and streaming checkpoints live under the folder the cluster names
 in ``spark.checkpoint.dir`` (a shared file system on a real cluster).  A
-dedicated output root can be given with ``spark.tillroll.warehouse``.  Only
-when neither is set (a local test session) do we create a private folder.
+dedicated output root can be given with ``spark.tillroll.warehouse``.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -41,14 +39,12 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, creating a private one only if unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder that the cluster names in ``spark.checkpoint.dir``."""
     context = getattr(spark, "sparkContext", None)
-    if not configured and context is not None:
-        configured = context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or (context and context.getCheckpointDir())
     if not configured:
-        configured = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        raise ValueError(f"Set spark.checkpoint.dir, and {WAREHOUSE_CONF} for tables kept elsewhere, to a folder that "
+                         "all executors share.")
     if context is not None and context.getCheckpointDir() is None:
         context.setCheckpointDir(configured)
     return configured.rstrip("/")

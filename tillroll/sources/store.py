@@ -27,7 +27,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -35,11 +35,11 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name))
+            self.spark.read.schema("_any int").parquet(self.path(name))
         except AnalysisException:
             return False
         return True
 
-    def create_empty(self, name: str, schema: StructType) -> None:
+    def create_empty(self, name: str, schema: StructType, partition_by: list[str] | None = None) -> None:
         """Drop-and-create: replace the table with an empty one of this schema."""
-        self.write(self.spark.createDataFrame([], schema), name)
+        self.write(self.spark.createDataFrame([], schema), name, partition_by=partition_by)

@@ -22,10 +22,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a table: every Parquet file named ``<name>.parquet`` or
-    ``<name>-*.parquet`` that lands in ``folder`` is one unit of new input."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
+    """Streaming read of a table: the Parquet files of ``<name>.parquet``, be it a file or a
+    folder, and of every ``<name>-*.parquet`` that lands beside it."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder.rstrip("/"))
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")

@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.timeparts import epoch_micros, from_epoch_micros
-from tillroll.operators.sizing import released_lookups
 from tillroll.sources.store import TableStore
 
 
-def batch_sink(store: TableStore, table: str, transform: Callable[[DataFrame], DataFrame] | None = None,
-               partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler writing each batch (optionally transformed) into ``table/batch_id=N``."""
+def batch_sink(store: TableStore, tables: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler that writes what each function makes of a batch into ``<table>/batch_id=N``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        with released_lookups():
-            out = transform(batch) if transform else batch
-            writer = out.write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(f"{store.path(table)}/batch_id={batch_id}")
+        for table, transform in tables.items():
+            transform(batch).write.mode("overwrite").parquet(f"{store.path(table)}/batch_id={batch_id}")
     return write
 
 
+def unchanged(batch: DataFrame) -> DataFrame:
+    return batch
+
+
 def checkpoint_location(store: TableStore, table: str) -> str:
     """Progress of the stream that writes ``table``; sink and checkpoint share one name.
 
@@ -44,9 +42,10 @@ def run_available(writer: DataStreamWriter, store: TableStore, table: str) -> St
     return query
 
 
-def read_batches(store: TableStore, table: str) -> DataFrame:
-    """All batch partitions written so far (with their ``batch_id``)."""
-    return store.read(table)
+def read_batches(store: TableStore, table: str, schema: str) -> DataFrame:
+    """All batch partitions written so far, with their ``batch_id``; no rows before the first batch."""
+    schema = f"{schema}, batch_id long"
+    return store.read(table, schema) if store.exists(table) else store.spark.createDataFrame([], schema)
 
 
 def event_time(ts_ntz: str) -> F.Column:

@@ -6,27 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.rounding import round_ratio
-from tillroll.operators import latest_per_key
-from tillroll.plans.orders import delivered_orders
-from tillroll.plans.ratings import MAX_RATING, MIN_RATING
+from tillroll.plans.ratings import BUCKETED_SCHEMA, merge_submissions, read_merged, valid_submissions
 from tillroll.sources.store import TableStore
-from tillroll.streaming.common import batch_sink, read_batches, run_available
+from tillroll.streaming.common import batch_sink, read_batches, run_available, unchanged
 
 SUCCESS_TABLE = "deliveries_stream_runner_counts_v1"
-RATINGS_TABLE = "ratings_stream_latest_v1"
+RATINGS_TABLE = "ratings_stream_latest_v2"
 
 
 def runner_success_rate(store: TableStore, stream: DataFrame) -> DataFrame:
     """Running per-courier order and cancellation counts (state per courier, update mode)."""
     counts = stream.groupBy("runner_id").agg(F.count(F.lit(1)).alias("orders"),
                                              F.count("cancellation").alias("cancelled"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_sink(store, SUCCESS_TABLE))
+    writer = counts.writeStream.outputMode("update").foreachBatch(batch_sink(store, {SUCCESS_TABLE: unchanged}))
     run_available(writer, store, SUCCESS_TABLE)
     return success_report(store)
 
 
 def success_report(store: TableStore) -> DataFrame:
-    state = read_batches(store, SUCCESS_TABLE)
+    state = read_batches(store, SUCCESS_TABLE, "runner_id long, orders long, cancelled long")
     latest = state.groupBy("runner_id").agg(F.max_by(F.struct("orders", "cancelled"), "batch_id").alias("_s"))
     orders, cancelled = F.col("_s.orders"), F.col("_s.cancelled")
     return latest.select("runner_id", orders.cast("bigint").alias("orders"),
@@ -36,23 +34,15 @@ def success_report(store: TableStore) -> DataFrame:
 
 
 def ratings_upsert(store: TableStore, stream: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Upsert streamed rating submissions by order; the latest valid one by rated_at wins.
+    """Merge streamed rating submissions into a table with one row per order.
 
-    Each batch writes its own winners; the table is the per-order maximum of
-    (rated_at, rating) over all batches, so late or replayed submissions
-    older than the stored one change nothing.
+    The latest valid submission by rated_at wins, so late and replayed ones
+    change nothing.
     """
-    valid = (stream.where(F.col("ratings").between(MIN_RATING, MAX_RATING))
-             .join(delivered_orders(deliveries), "order_id", "left_semi"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_submissions(store, RATINGS_TABLE, valid_submissions(batch, deliveries))
 
-    def winners(batch: DataFrame) -> DataFrame:
-        return latest_per_key(batch, "order_id", "rated_at", "ratings")
-
-    writer = valid.writeStream.foreachBatch(batch_sink(store, RATINGS_TABLE, winners))
-    run_available(writer, store, RATINGS_TABLE)
-    return ratings_report(store)
-
-
-def ratings_report(store: TableStore) -> DataFrame:
-    merged = latest_per_key(read_batches(store, RATINGS_TABLE), "order_id", "rated_at", "ratings")
-    return merged.select("order_id", "ratings", "rated_at")
+    if not store.exists(RATINGS_TABLE):
+        store.create_empty(RATINGS_TABLE, BUCKETED_SCHEMA, partition_by=["bucket"])
+    run_available(stream.writeStream.foreachBatch(merge), store, RATINGS_TABLE)
+    return read_merged(store, RATINGS_TABLE)

@@ -9,9 +9,12 @@ from tillroll.plans.ingredients import VARIANT, _variant_usage
 from tillroll.plans.orders import delivered_orders
 from tillroll.plans.quality import LINE_COLUMNS, classify_order_lines
 from tillroll.sources.store import TableStore
-from tillroll.streaming.common import as_ntz, batch_sink, event_time, read_batches, run_available
+from tillroll.streaming.common import as_ntz, batch_sink, event_time, read_batches, run_available, unchanged
 
-INGEST_TABLE = "order_lines_stream_checked_v1"
+INGEST_TABLE = "order_lines_stream_clean_v2"
+QUARANTINE_TABLE = "order_lines_stream_quarantine_v2"
+LINE_SCHEMA = ("order_id long, customer_id long, pizza_id long, exclusions string, extras string, "
+               "order_time timestamp_ntz")
 HOURLY_TABLE = "order_lines_stream_hourly_state_v1"
 USAGE_TABLE = "order_lines_stream_topping_usage_v1"
 # Lines may arrive this long after lines with later order times and still count.
@@ -23,24 +26,23 @@ def ingest_order_lines(store: TableStore, stream: DataFrame, names: DataFrame, t
 
     Returns the clean table: one row per accepted line so far.
     """
-    def classify(batch: DataFrame) -> DataFrame:
-        classified = classify_order_lines(batch, names, toppings)
-        outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-        return classified.withColumn("outcome", outcome)
+    def accepted(batch: DataFrame) -> DataFrame:
+        return classify_order_lines(batch, names, toppings).where(F.col("reason").isNull()).drop("reason")
 
-    writer = stream.writeStream.foreachBatch(batch_sink(store, INGEST_TABLE, classify, ["outcome"]))
-    run_available(writer, store, INGEST_TABLE)
+    def rejected(batch: DataFrame) -> DataFrame:
+        return classify_order_lines(batch, names, toppings).where(F.col("reason").isNotNull())
+
+    sink = batch_sink(store, {INGEST_TABLE: accepted, QUARANTINE_TABLE: rejected})
+    run_available(stream.writeStream.foreachBatch(sink), store, INGEST_TABLE)
     return clean_order_lines(store)
 
 
 def clean_order_lines(store: TableStore) -> DataFrame:
-    table = read_batches(store, INGEST_TABLE)
-    return table.where(F.col("outcome") == F.lit("accepted")).select(*LINE_COLUMNS)
+    return read_batches(store, INGEST_TABLE, LINE_SCHEMA).select(*LINE_COLUMNS)
 
 
 def quarantined_order_lines(store: TableStore) -> DataFrame:
-    table = read_batches(store, INGEST_TABLE)
-    return table.where(F.col("outcome") == F.lit("rejected")).select(*LINE_COLUMNS, "reason")
+    return read_batches(store, QUARANTINE_TABLE, f"{LINE_SCHEMA}, reason string").select(*LINE_COLUMNS, "reason")
 
 
 def hourly_pizza_counts(store: TableStore, stream: DataFrame) -> DataFrame:
@@ -55,13 +57,13 @@ def hourly_pizza_counts(store: TableStore, stream: DataFrame) -> DataFrame:
              .groupBy(F.window("_event", "1 hour").alias("_w"), "order_id")
              .agg(F.count(F.lit(1)).alias("lines")))
     out = keyed.select(F.unix_micros(F.col("_w.start")).alias("window_micros"), "order_id", "lines")
-    writer = out.writeStream.outputMode("update").foreachBatch(batch_sink(store, HOURLY_TABLE))
+    writer = out.writeStream.outputMode("update").foreachBatch(batch_sink(store, {HOURLY_TABLE: unchanged}))
     run_available(writer, store, HOURLY_TABLE)
     return hourly_report(store)
 
 
 def hourly_report(store: TableStore) -> DataFrame:
-    state = read_batches(store, HOURLY_TABLE)
+    state = read_batches(store, HOURLY_TABLE, "window_micros long, order_id long, lines long")
     latest = state.groupBy("window_micros", "order_id").agg(F.max_by("lines", "batch_id").alias("lines"))
     per_hour = latest.groupBy("window_micros").agg(F.sum("lines").cast("bigint").alias("pizzas"),
                                                   F.count(F.lit(1)).alias("orders"))
@@ -78,11 +80,11 @@ def topping_usage(store: TableStore, stream: DataFrame, deliveries: DataFrame, r
         counted = delivered.groupBy(*VARIANT).agg(F.count(F.lit(1)).alias("_lines"))
         return _variant_usage(counted, [], recipes, toppings)
 
-    writer = stream.writeStream.foreachBatch(batch_sink(store, USAGE_TABLE, usage))
+    writer = stream.writeStream.foreachBatch(batch_sink(store, {USAGE_TABLE: usage}))
     run_available(writer, store, USAGE_TABLE)
     return usage_report(store)
 
 
 def usage_report(store: TableStore) -> DataFrame:
-    return (read_batches(store, USAGE_TABLE).groupBy("topping_name")
+    return (read_batches(store, USAGE_TABLE, "topping_name string, total_qty long").groupBy("topping_name")
             .agg(F.sum("total_qty").cast("bigint").alias("total_qty")))
