@@ -7,9 +7,11 @@ register with the probability of the weighted Jaccard similarity.  Registers
 are joined in bands, texts that share a band are compared in full, and links
 of at least 0.8 form classes.
 
-Copies are counted once.  Within a band's bucket texts are compared with the
-most connected one, then what is left over with the next, so no bucket is ever
-expanded into pairs.
+Copies are counted once.  Within a band's bucket all texts are compared with
+the most connected one.  Those like it are in its class and settled, so a group
+of near copies takes one comparison each.  What is left is compared with eight
+centres, then with 64 and so on, until no bucket holds texts of two classes that
+haven't met.  Texts known to be of one class are never compared.
 """
 
 from __future__ import annotations
@@ -173,7 +175,16 @@ def classes_of(links: DataFrame) -> DataFrame:
         found = jumped.select("node", "root")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = SIMILAR, rounds: int = 4, id_column: str = "doc_id",
+def _centres(members: DataFrame, number: int) -> DataFrame:
+    """Up to ``number`` texts of each bucket: the bucket is split by hash, and of each part the text
+    that shares most buckets with others is chosen."""
+    degree = members.groupBy("content").agg(F.sum("n").alias("degree"))
+    part = F.pmod(F.xxhash64("content"), F.lit(number)).alias("part")
+    return members.join(degree, "content").groupBy("band", part).agg(F.max(F.struct("degree", "content", "class")).alias("c")) \
+        .select("band", F.col("c.content").alias("centre"), F.col("c.class").alias("centre_class"))
+
+
+def near_duplicates(docs: DataFrame, threshold: float = SIMILAR, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Assign every document to a class of near duplicates.
 
@@ -189,34 +200,40 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILAR, rounds: int = 4
     texts = signed.filter(F.col("content").isNotNull()).groupBy("content").agg(
         F.min(F.struct("doc_id", "text_digest", "bands")).alias("r"))
     texts = written(texts.select("content", "r.*"), "distinct-texts")
-    members = texts.select("content", F.explode("bands").alias("band"))
-    links = None
-    compared = None
-    for _ in range(rounds):
-        shared = members.groupBy("band").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
-        members = written(members.join(shared, "band"), "bucket-members")
+    members = texts.select("content", F.explode("bands").alias("band"), F.col("content").alias("class"))
+    links = roots = compared = None
+    number = 1
+    while True:
+        kind = F.xxhash64("class")
+        mixed_buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min(kind).alias("low"), F.max(kind).alias("high")) \
+            .filter("low < high").select("band", "n")
+        members = written(members.join(mixed_buckets, "band"), "bucket-members")
         if members.isEmpty():
             break
-        degree = members.groupBy("content").agg(F.sum("n").alias("degree"))
-        centres = members.join(degree, "content").groupBy("band").agg(F.max(F.struct("degree", "content"))["content"].alias("centre"))
-        members = written(members.join(centres, "band").filter(F.col("content") != F.col("centre")), "bucket-pairs")
-        pairs = members.select(F.col("content").alias("a"), F.col("centre").alias("b")).distinct()
         if compared is None:
-            needed = members.select("content").union(members.select("centre")).distinct()
+            needed = members.select("content").distinct()
             chosen = written(texts.join(needed, "content").select("content", "doc_id", "text_digest"), "compared-texts")
             same = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (docs["text_digest"] == chosen["text_digest"])
             compared = written(_multisets(docs.join(chosen.hint("merge"), same).select("content", "text")).dropDuplicates(["content"]), "multisets")
-        found = written(_verified(pairs, compared, threshold), "verified")
-        links = found if links is None else links.union(found)
-        if found.isEmpty():
-            break
-        held = found.select(F.col("a").alias("content"), F.col("b").alias("centre"))
-        members = members.join(held, ["content", "centre"], "left_anti").select("content", "band")
-
-    if links is None:
+        centres = written(_centres(members, number), "centres")
+        paired = written(members.join(centres, "band").filter("class != centre_class").select(
+            "band", "content", F.least("content", "centre").alias("a"), F.greatest("content", "centre").alias("b")), "bucket-pairs")
+        found = written(_verified(paired.select("a", "b").distinct(), compared, threshold), "verified")
+        # A centre has met its whole bucket, and a text linked to a centre is in its class.
+        settled = centres.select("band", F.col("centre").alias("content")).union(
+            paired.join(found, ["a", "b"], "left_semi").select("band", "content"))
+        members = members.join(settled, ["band", "content"], "left_anti").select("content", "band", "class")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = classes_of(links).withColumnRenamed("node", "content")
+            members = members.drop("class").join(roots, "content", "left") \
+                .select("content", "band", F.coalesce("root", "content").alias("class"))
+        number *= 8
+
+    if roots is None:
         named = signed.withColumn("class", F.col("content"))
     else:
-        named = signed.join(classes_of(links).withColumnRenamed("node", "content"), "content", "left") \
+        named = signed.join(roots, "content", "left") \
             .withColumn("class", F.coalesce("root", "content"))
     named = named.select("doc_id", "text_digest", "class")
     least = named.filter(F.col("class").isNotNull()).groupBy("class").agg(
