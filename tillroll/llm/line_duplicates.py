@@ -21,8 +21,6 @@ from tillroll.llm.batches import arrow_map, text_bytes
 from tillroll.llm.tables import text_digest, written
 from tillroll.llm.words import LOWER, span_hashes, word_spans
 
-#: A sentence with fewer words is joined to the next one.
-SHORTEST = 4
 #: Words of the smallest block that is deleted.
 LEAST_WORDS = 16
 
@@ -30,6 +28,7 @@ LEAST_WORDS = 16
 def lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts after line breaks and sentence ends.
 
+    What has no words belongs to the next line, or to the last one of its text.
     Returns where each line ends in ``data``, its hash (of its words and what
     stands between them, ignoring case), its number of words, and the lines
     before each bound.
@@ -46,8 +45,9 @@ def lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     edges = np.flatnonzero(cut)
     if not len(edges) or edges[0]:
         edges = np.concatenate(([0], edges))
-    words = np.diff(np.searchsorted(starts, edges))
-    kept = (words >= SHORTEST) | np.isin(edges[1:], bounds)
+    words = np.searchsorted(starts, edges)
+    in_text = np.searchsorted(starts, bounds)[np.searchsorted(bounds, edges[1:])]  # words up to the text's end
+    kept = (np.diff(words) > 0) & (words[1:] < in_text) | np.isin(edges[1:], bounds)
     upto = edges[1:][kept]
     word_edges = np.searchsorted(starts, np.concatenate(([0], upto)))
     counts = np.diff(word_edges)
