@@ -1,15 +1,13 @@
 """Passages that documents repeat from earlier ones, found line by line.
 
-Documents that share rare lines are aligned with patience diff, and blocks of
-lines that stand in both are deleted from the later document.  Each repeated
-line points only to the first document that holds it, so a passage in thousands
-of documents gives thousands of pairs, not millions.
+A run of whole lines with enough words is deleted if an earlier document holds
+it, wherever it stands there and however often.  Each run is looked up by its
+shortest parts with enough words, so no two documents are ever compared: the
+work grows with the number of lines, not of documents that share them.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,9 +17,9 @@ from pyspark.sql import types as T
 
 from tillroll.llm.batches import arrow_map, text_bytes
 from tillroll.llm.tables import text_digest, written
-from tillroll.llm.words import LOWER, span_hashes, word_spans
+from tillroll.llm.words import LOWER, sequence_hashes, span_hashes, word_spans
 
-#: Words of the smallest block that is deleted.
+#: Words of the smallest run that is deleted.
 LEAST_WORDS = 16
 
 
@@ -57,116 +55,25 @@ def lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return upto, hashes.view(np.int64), counts, np.searchsorted(upto, bounds, "right")
 
 
-def aligned(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
-    """Patience diff: pairs of positions of equal lines that keep their order in both texts."""
-    matched, spans = [], [(0, len(earlier), 0, len(later))]
-    while spans:
-        a, b, c, d = spans.pop()
-        while a < b and c < d and earlier[a] == later[c]:
-            matched.append((a, c))
-            a, c = a + 1, c + 1
-        while a < b and c < d and earlier[b - 1] == later[d - 1]:
-            b, d = b - 1, d - 1
-            matched.append((b, d))
-        if a == b or c == d:
-            continue
-        places = _once(earlier, a, b)
-        anchors = sorted((k, places[h]) for h, k in _once(later, c, d).items() if h in places)
-        if not anchors:
-            continue
-        edge_a, edge_c = a, c
-        for k, i in _rising(anchors):
-            spans.append((edge_a, i, edge_c, k))
-            matched.append((i, k))
-            edge_a, edge_c = i + 1, k + 1
-        spans.append((edge_a, b, edge_c, d))
-    return sorted(matched)
-
-
-def _once(hashes: list[int], start: int, end: int) -> dict[int, int]:
-    seen: dict[int, int] = {}
-    for k in range(start, end):
-        seen[hashes[k]] = -1 if hashes[k] in seen else k
-    return {h: k for h, k in seen.items() if k >= 0}
-
-
-def _rising(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of anchors in which the second position rises too."""
-    tops: list[int] = []
-    ends: list[int] = []
-    before: list[int] = []
-    for k, (_, i) in enumerate(anchors):
-        at = bisect_left(tops, i)
-        before.append(ends[at - 1] if at else -1)
-        if at == len(tops):
-            tops.append(i)
-            ends.append(k)
-        else:
-            tops[at], ends[at] = i, k
-    chain, k = [], ends[-1]
-    while k >= 0:
-        chain.append(anchors[k])
-        k = before[k]
-    return chain[::-1]
-
-
-def repeated_blocks(earlier: list[int], later: list[int], words: list[int], least_words: int = LEAST_WORDS) -> list[int]:
-    """Lines of ``later`` in aligned blocks of at least ``least_words`` words."""
-    found, block, last = [], [], (-2, -2)
-    for i, k in [*aligned(earlier, later), (-2, -2)]:
-        if (i, k) != (last[0] + 1, last[1] + 1):
-            if sum(words[x] for x in block) >= least_words:
-                found += block
-            block = []
-        block.append(k)
-        last = (i, k)
-    return found
-
-
-def _few_rows(batches, rows: int = 250):
-    """Smaller batches, as lists take far more memory in Python than in Arrow."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
-def _partners(least_words: int):
-    """For each document with repeated lines the earlier documents to align it with.
-
-    A run of repeated lines names the first holders of its rarest lines: of
-    those with no rarer line beside them.
+def shortest_runs(hashes: np.ndarray, counts: np.ndarray, before: np.ndarray,
+                  least_words: int = LEAST_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first line, last line and hash of the runs of lines that just reach ``least_words`` words.
+
+    From each line there is one run onwards and one back, within its text.
+    Together they cover every line of any longer run, and no line beyond it.
     """
-    def chosen(batches):
-        for batch in _few_rows(batches):
-            rows, partners = [], []
-            for row, found in enumerate(batch.column("found").to_pylist()):
-                found.sort(key=lambda x: x["line"])
-                names, run = {}, []
-                for x in [*found, None]:
-                    if run and (x is None or x["line"] != run[-1]["line"] + 1):
-                        if sum(y["words"] for y in run) >= least_words:
-                            counts = [y["holders"] for y in run]
-                            for k, y in enumerate(run):
-                                if counts[k] == min(counts[max(0, k - 1):k + 2]):
-                                    names[(y["holder"]["doc_id"], y["holder"]["text_digest"])] = y["holder"]
-                        run = []
-                    if x is not None:
-                        run.append(x)
-                rows += [row] * len(names)
-                partners += names.values()
-            kind = batch.schema.field("found").type.value_type.field("holder").type
-            yield pa.RecordBatch.from_arrays([batch.column("later").take(pa.array(rows, pa.int64())), pa.array(partners, kind)],
-                                             names=["later", "earlier"])
-    return chosen
-
-
-def _compared(least_words: int):
-    def compare(batches):
-        for batch in _few_rows(batches):
-            earlier, later, words = [batch.column(k).to_pylist() for k in ("earlier_lines", "lines", "words")]
-            found = [repeated_blocks(*x, least_words) for x in zip(earlier, later, words)]
-            yield pa.RecordBatch.from_arrays([batch.column("later"), pa.array(found, pa.list_(pa.int32()))], names=["later", "repeated"])
-    return compare
+    text = np.repeat(np.arange(len(before) - 1), np.diff(before))
+    words = np.concatenate(([0], np.cumsum(counts)))
+    line = np.arange(len(counts))
+    onwards = np.searchsorted(words, words[:-1] + least_words) - 1
+    back = np.searchsorted(words, words[1:] - least_words, "right") - 1
+    fits = onwards < before[text + 1]
+    new = back >= before[text]
+    new[new] = onwards[back[new]] != line[new]  # else the same run was found onwards
+    first, last = np.concatenate((line[fits], back[new])), np.concatenate((onwards[fits], line[new]))
+    found = sequence_hashes(hashes.view(np.uint64), first, last + 1)
+    text = text[first]
+    return text, first - before[text], last - before[text], found.view(np.int64)
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_column: str = "doc_id",
@@ -186,29 +93,18 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, hashes, counts, before = lines(*text_bytes(batch.column("text")))
-        offsets = pa.array(before.astype(np.int32))
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc"), pa.ListArray.from_arrays(offsets, pa.array(hashes)),
-             pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int32)))], names=["doc", "lines", "words"])
-
-    cut_schema = T.StructType([T.StructField("doc", doc_type), T.StructField("lines", T.ArrayType(T.LongType())),
-                               T.StructField("words", T.ArrayType(T.IntegerType()))])
-    texts = written(keyed.mapInArrow(arrow_map(cut, "text"), cut_schema), "lines")
-    each = texts.select("doc", F.posexplode(F.arrays_zip("lines", "words")).alias("line", "x")) \
-        .select("doc", "line", F.col("x.lines").alias("hash"), F.col("x.words").alias("words")).filter(F.col("words") > 0)
-    holders = each.groupBy("hash").agg(F.min("doc").alias("holder"), F.count("*").alias("holders")).filter(F.col("holders") > 1)
-    repeated = each.join(holders, "hash").filter(F.col("doc") != F.col("holder"))
-    by_document = repeated.groupBy(F.col("doc").alias("later")).agg(
-        F.collect_list(F.struct("line", "words", "holders", "holder")).alias("found"))
-    pair = T.StructType([T.StructField("later", doc_type), T.StructField("earlier", doc_type)])
-    pairs = written(by_document.mapInArrow(_partners(least_words), pair).distinct(), "documents-to-align")
-
-    once = texts.dropDuplicates(["doc"])
-    both = pairs.join(once.select(F.col("doc").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier") \
-        .join(once.select(F.col("doc").alias("later"), "lines", "words"), "later")
-    found = both.mapInArrow(_compared(least_words), T.StructType([pair.fields[0], T.StructField("repeated", T.ArrayType(T.IntegerType()))]))
-    found = written(found.filter(F.size("repeated") > 0).groupBy("later").agg(
-        F.array_distinct(F.flatten(F.collect_list("repeated"))).alias("repeated")), "repeated-lines")
+        text, first, last, found = shortest_runs(hashes, counts, before, least_words)
+        return pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(text)), pa.array(first.astype(np.int32)),
+                                           pa.array(last.astype(np.int32)), pa.array(found)], names=run.names)
+
+    run = T.StructType([T.StructField("doc", doc_type), T.StructField("first", T.IntegerType()),
+                        T.StructField("last", T.IntegerType()), T.StructField("hash", T.LongType())])
+    runs = written(keyed.mapInArrow(arrow_map(cut, "text"), run), "runs-of-lines")
+    holders = runs.groupBy("hash").agg(F.min("doc").alias("holder"), F.max("doc").alias("latest")) \
+        .filter(F.col("holder") != F.col("latest")).select("hash", "holder")
+    repeated = runs.join(holders, "hash").filter(F.col("doc") != F.col("holder"))
+    found = written(repeated.groupBy(F.col("doc").alias("later")).agg(
+        F.collect_set(F.struct("first", "last")).alias("repeated")), "repeated-runs")
 
     # the list grows with the corpus, so it is joined by a shuffle at every size
     joined = docs.withColumn("later", name).join(found.hint("merge"), "later", "left").drop("later")
@@ -220,10 +116,11 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
         column = batch.column(text_column)
         data, bounds = text_bytes(column)
         upto, _, counts, before = lines(data, bounds)
-        gone = np.zeros(len(upto), bool)
-        for row, listed in enumerate(batch.column("repeated").to_pylist()):
-            if listed:
-                gone[before[row] + np.array(listed)] = True
+        repeated = batch.column("repeated")
+        start = np.repeat(before[:-1], repeated.value_lengths().fill_null(0))
+        first, last = (x.to_numpy() for x in repeated.flatten().flatten())
+        steps = np.bincount(start + first, minlength=len(upto) + 1) - np.bincount(start + last + 1, minlength=len(upto) + 1)
+        gone = np.cumsum(steps)[:-1] > 0
         kept = np.repeat(~gone, np.diff(upto, prepend=0))
         offsets = np.concatenate(([0], np.cumsum(kept)))[bounds].astype(np.int32)
         text = pa.Array.from_buffers(pa.string(), batch.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(data[kept].tobytes())])

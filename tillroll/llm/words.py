@@ -36,9 +36,14 @@ def _powers_upto(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans; equal bytes hash alike wherever they stand."""
-    up, down = _powers_upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=sums[1:])
+    return sequence_hashes(_BYTE_VALUE[data], starts, ends)
+
+
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of spans of evenly spread 64-bit values; equal spans hash alike wherever they stand."""
+    up, down = _powers_upto(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
