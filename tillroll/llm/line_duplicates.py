@@ -102,7 +102,9 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
     runs = written(keyed.mapInArrow(arrow_map(cut, "text"), run), "runs-of-lines")
     holders = runs.groupBy("hash").agg(F.min("doc").alias("holder"), F.max("doc").alias("latest")) \
         .filter(F.col("holder") != F.col("latest")).select("hash", "holder")
-    repeated = runs.join(holders, "hash").filter(F.col("doc") != F.col("holder"))
+    # written, so that the join deals out both sides anew and can split a run that very many texts hold
+    holders = written(holders, "first-holders")
+    repeated = runs.join(holders.hint("merge"), "hash").filter(F.col("doc") != F.col("holder"))
     found = written(repeated.groupBy(F.col("doc").alias("later")).agg(
         F.collect_set(F.struct("first", "last")).alias("repeated")), "repeated-runs")
 
