@@ -53,13 +53,17 @@ def candidates(text: str) -> list[tuple[int, int, int, int]]:
 
 
 def _marked_rows(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Rows in which some pattern may match."""
+    """Rows in which some pattern may match.
+
+    A mark found across rows may hide one that begins inside it, so the row in
+    which it ends counts as well.
+    """
     places = []
     for joined, marks in ((LOWER[data].tobytes(), MARKS), (data.tobytes().translate(_HEX), [b"x" * 24])):
         for mark in marks:
             at = joined.find(mark)
             while at >= 0:
-                places.append(at)
+                places += [at, at + len(mark) - 1]
                 at = joined.find(mark, at + len(mark))
     return np.unique(np.searchsorted(bounds, np.array(places, np.int64), "right") - 1)
 
