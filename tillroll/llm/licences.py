@@ -7,10 +7,25 @@ digests are looked up among those of known licences.  Built-in functions only.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known licence texts and notices by SPDX identifier.
+#: Full texts, in a folder for each SPDX identifier.
+TEXTS = Path(__file__).parent / "licence_texts"
+#: Headings that stand above short texts or are left out.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "BSD License"],
+}
+#: Instructions after this line are often left out.
+_TERMS_END = re.compile("END OF TERMS AND CONDITIONS")
+
+#: Short texts and notices by SPDX identifier.
 KNOWN = {
     "MIT": [
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -57,9 +72,25 @@ SPELLINGS = [("licence", "license"), ("https ", "http "), ("this (?:software|fil
              ("non infringement", "noninfringement"), (" v(?:ersion)? ?(?=[0-9])", " version ")]
 
 
+#: Copyright lines, postal addresses below them, and numbers of list items.
+_LEFT_OUT = (r"(?m)^[^\p{L}\n©(]*(?:copyright\b(?= *(?:\(c\)|©|[0-9\[{<]))|\(c\)|©|all rights reserved|franklin st|temple place|mass ave).*$"
+             r"|^[ \t]*\(?[0-9]{1,2}[.)](?=[ \t])")
+
+
+def known_licences() -> dict[str, list[str]]:
+    """``KNOWN`` and the texts of ``TEXTS``, with and without headings and closing instructions."""
+    known = {licence: list(texts) for licence, texts in KNOWN.items()}
+    for path in sorted(TEXTS.glob("*/*.txt")):
+        known.setdefault(path.parent.name, []).append(path.read_text("utf-8"))
+    for licence, texts in known.items():
+        texts += [text[:end.end()] for text in texts if (end := _TERMS_END.search(text))]
+        texts += [f"{title}\n{text}" for title in TITLES.get(licence, []) for text in texts if len(text) > 500]
+    return known
+
+
 def canonical(text: Column) -> Column:
     """A text in canonical form, its line breaks kept."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n©(]*(?:copyright\b(?= *(?:\(c\)|©|[0-9]))|\(c\)|©).*$", "")
+    text = F.regexp_replace(F.lower(text), _LEFT_OUT, "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for pattern, spelling in SPELLINGS:
         text = F.regexp_replace(text, pattern, spelling)
@@ -74,14 +105,15 @@ def _digest(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def licences(docs: DataFrame, known: dict[str, list[str]] = KNOWN, id_column: str = "doc_id",
+def licences(docs: DataFrame, known: dict[str, list[str]] | None = None, id_column: str = "doc_id",
              text_column: str = "text") -> DataFrame:
     """One row per document id and licence: ``doc_id``, ``licence``, ``scope``.
 
     ``scope`` says whether the whole ``text``, a ``paragraph`` or a ``line``
     equals the licence; the widest is given.  Documents without a licence, and
-    null or empty texts, have no row.
+    null or empty texts, have no row.  ``known`` defaults to ``known_licences()``.
     """
+    known = known_licences() if known is None else known
     listed = docs.sparkSession.createDataFrame([(k, t) for k, texts in known.items() for t in texts],
                                                "licence string, known string")
     listed = listed.select("licence", _digest(_joined(canonical(F.col("known")))).alias("digest")).distinct()
@@ -98,6 +130,6 @@ def licences(docs: DataFrame, known: dict[str, list[str]] = KNOWN, id_column: st
     read = docs.select(docs[id_column].alias("doc_id"),
                        F.explode(F.transform(F.array(text), units)[0]).alias("unit"))
     read = read.select("doc_id", "unit.digest", "unit.scope")
-    found = read.join(F.broadcast(listed), "digest")  # as many rows as KNOWN lists
+    found = read.join(F.broadcast(listed), "digest")  # as many rows as there are known texts
     return found.groupBy("doc_id", "licence").agg(F.min("scope").alias("scope")).select(
         "doc_id", "licence", F.element_at(F.array(*map(F.lit, ("text", "paragraph", "line"))), F.col("scope") + 1).alias("scope"))
