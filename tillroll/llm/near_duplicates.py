@@ -8,10 +8,11 @@ are joined in bands, texts that share a band are compared in full, and links
 of at least 0.8 form classes.
 
 Copies are counted once.  Within a band's bucket all texts are compared with
-the most connected one.  Those like it are in its class and settled, so a group
-of near copies takes one comparison each.  What is left is compared with eight
-centres, then with 64 and so on, until no bucket holds texts of two classes that
-haven't met.  Texts known to be of one class are never compared.
+the most connected one, the pivot.  Then eight more centres meet the texts of
+other classes there, then 64 and so on, until each bucket holds one class.  So
+any two texts of a bucket have met, are of one class by other links, or can't be
+similar: their sizes differ too much, or their distances from the pivot do (one
+less the similarity is a metric).
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,9 +105,10 @@ def band_keys(times: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """``content``, a digest of the shingle multiset (null without words), and ``bands`` of each text."""
+    """``content``, a digest of the shingle multiset (null without words), its ``total`` and ``bands`` of each text."""
     schema = T.StructType([*[f for f in docs.schema.fields if f.name != "text"],
-                           T.StructField("content", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])
+                           T.StructField("content", T.BinaryType()), T.StructField("total", T.LongType()),
+                           T.StructField("bands", T.ArrayType(T.LongType()))])
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         row, hashes, counts = shingle_counts(*text_bytes(batch.column("text")))
@@ -118,7 +120,7 @@ def _signed(docs: DataFrame) -> DataFrame:
                    for a, b in zip(cuts[:-1], cuts[1:])]
         bands = pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * BANDS, pa.array(keys.ravel()))
         kept = [batch.column(k) for k, name in enumerate(batch.schema.names) if name != "text"]
-        return pa.RecordBatch.from_arrays([*kept, pa.array(content, pa.binary()), bands], names=schema.names)
+        return pa.RecordBatch.from_arrays([*kept, pa.array(content, pa.binary()), pa.array(np.bincount(row, counts, rows).astype(np.int64)), bands], names=schema.names)
 
     return docs.mapInArrow(arrow_map(sign, "text"), schema)
 
@@ -145,17 +147,18 @@ def similarity(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
     return float(shared / (n.sum(dtype=np.int64) + m.sum(dtype=np.int64) - shared))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with their ``similarity``."""
     def compare(batches):
         for batch in batches:
             columns = [batch.column(k).to_pylist() for k in range(2, 6)]
-            held = [similarity((h, n), (g, m)) >= threshold for h, n, g, m in zip(*columns)]
-            yield batch.select([0, 1]).filter(pa.array(held, pa.bool_()))
+            found = [similarity((h, n), (g, m)) for h, n, g, m in zip(*columns)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.float64())], names=["a", "b", "similarity"])
 
     for side in ("a", "b"):
         named = texts.select(F.col("content").alias(side), F.col("hashes").alias(f"{side}_hashes"), F.col("counts").alias(f"{side}_counts"))
         pairs = pairs.join(named.hint("merge"), side)
-    return pairs.select("a", "b", "a_hashes", "a_counts", "b_hashes", "b_counts").mapInArrow(compare, "a binary, b binary")
+    return pairs.select("a", "b", "a_hashes", "a_counts", "b_hashes", "b_counts").mapInArrow(compare, "a binary, b binary, similarity double")
 
 
 def classes_of(links: DataFrame) -> DataFrame:
@@ -177,11 +180,22 @@ def classes_of(links: DataFrame) -> DataFrame:
 
 def _centres(members: DataFrame, number: int) -> DataFrame:
     """Up to ``number`` texts of each bucket: the bucket is split by hash, and of each part the text
-    that shares most buckets with others is chosen."""
+    that shares most buckets with others is chosen.  After the first, none is of the bucket's largest
+    class, which the others meet anyway."""
     degree = members.groupBy("content").agg(F.sum("n").alias("degree"))
     part = F.pmod(F.xxhash64("content"), F.lit(number)).alias("part")
-    return members.join(degree, "content").groupBy("band", part).agg(F.max(F.struct("degree", "content", "class")).alias("c")) \
-        .select("band", F.col("c.content").alias("centre"), F.col("c.class").alias("centre_class"))
+    if number > 1:
+        largest = members.groupBy("band").agg(F.mode("class").alias("largest"))
+        members = members.join(largest, "band").filter("class != largest")
+    return members.join(degree, "content").groupBy("band", part) \
+        .agg(F.max(F.struct("degree", "content", "class", "total", "from_pivot")).alias("c")) \
+        .select("band", *[F.col(f"c.{x}").alias(f"centre_{x}") for x in ("content", "class", "total", "from_pivot")])
+
+
+def _may_be_similar(threshold: float) -> Column:
+    """Whether a text and a centre can reach ``threshold``, by their sizes and distances from the pivot."""
+    sizes = F.least("total", "centre_total") >= F.greatest("total", "centre_total") * (threshold - 1e-9)
+    return sizes & (F.abs(F.col("from_pivot") - F.col("centre_from_pivot")) <= 1 - threshold + 1e-9)
 
 
 def near_duplicates(docs: DataFrame, threshold: float = SIMILAR, id_column: str = "doc_id",
@@ -198,10 +212,11 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILAR, id_column: str
                        docs[text_column].cast("string").alias("text"))
     signed = written(_signed(docs), "signatures")
     texts = signed.filter(F.col("content").isNotNull()).groupBy("content").agg(
-        F.min(F.struct("doc_id", "text_digest", "bands")).alias("r"))
+        F.min(F.struct("doc_id", "text_digest", "total", "bands")).alias("r"))
     texts = written(texts.select("content", "r.*"), "distinct-texts")
-    members = texts.select("content", F.explode("bands").alias("band"), F.col("content").alias("class"))
-    links = roots = compared = None
+    members = texts.select("content", F.explode("bands").alias("band"), F.col("content").alias("class"), "total",
+                           F.lit(None).cast("double").alias("from_pivot"))
+    links = roots = multisets = met = None
     number = 1
     while True:
         kind = F.xxhash64("class")
@@ -210,24 +225,32 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILAR, id_column: str
         members = written(members.join(mixed_buckets, "band"), "bucket-members")
         if members.isEmpty():
             break
-        if compared is None:
+        if multisets is None:
             needed = members.select("content").distinct()
             chosen = written(texts.join(needed, "content").select("content", "doc_id", "text_digest"), "compared-texts")
             same = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (docs["text_digest"] == chosen["text_digest"])
-            compared = written(_multisets(docs.join(chosen.hint("merge"), same).select("content", "text")).dropDuplicates(["content"]), "multisets")
+            multisets = written(_multisets(docs.join(chosen.hint("merge"), same).select("content", "text")).dropDuplicates(["content"]), "multisets")
         centres = written(_centres(members, number), "centres")
-        paired = written(members.join(centres, "band").filter("class != centre_class").select(
-            "band", "content", F.least("content", "centre").alias("a"), F.greatest("content", "centre").alias("b")), "bucket-pairs")
-        found = written(_verified(paired.select("a", "b").distinct(), compared, threshold), "verified")
-        # A centre has met its whole bucket, and a text linked to a centre is in its class.
-        settled = centres.select("band", F.col("centre").alias("content")).union(
-            paired.join(found, ["a", "b"], "left_semi").select("band", "content"))
-        members = members.join(settled, ["band", "content"], "left_anti").select("content", "band", "class")
+        paired = members.join(centres, "band").filter("class != centre_class")
+        if number > 1:
+            paired = paired.filter(_may_be_similar(threshold))
+        paired = written(paired.select("band", "content", F.least("content", "centre_content").alias("a"),
+                                       F.greatest("content", "centre_content").alias("b")), "bucket-pairs")
+        pairs = paired.select("a", "b").distinct()
+        if met is not None:
+            pairs = pairs.join(met.select("a", "b").hint("merge"), ["a", "b"], "left_anti")
+        found = written(_compared(pairs, multisets), "similarities")
+        met = found if met is None else met.union(found)
+        # A centre has met its whole bucket.  A text linked to it may still be like others there.
+        members = members.join(centres.select("band", F.col("centre_content").alias("content")), ["band", "content"], "left_anti").drop("n")
+        if number == 1:
+            distances = paired.join(found, ["a", "b"]).select("band", "content", (1 - F.col("similarity")).alias("from_pivot"))
+            members = members.drop("from_pivot").join(distances, ["band", "content"])
+        found = found.filter(F.col("similarity") >= threshold)
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             roots = classes_of(links).withColumnRenamed("node", "content")
-            members = members.drop("class").join(roots, "content", "left") \
-                .select("content", "band", F.coalesce("root", "content").alias("class"))
+            members = members.join(roots, "content", "left").withColumn("class", F.coalesce("root", "class")).drop("root")
         number *= 8
 
     if roots is None:
