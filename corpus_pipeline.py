@@ -41,9 +41,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
-    others = written(near_duplicates.near_duplicates(docs).filter(~F.col("first")).select("doc_id", "text_digest"), "duplicates")
-    return docs.join(others.hint("merge"), _same_document(docs, others), "left_anti")
+    """Keep one document of each class of near duplicates, and one row of it if rows repeat its id and text."""
+    found = near_duplicates.near_duplicates(docs).groupBy("doc_id", "text_digest").agg(
+        F.first("first").alias("first"), F.count("*").alias("rows"))
+    others = written(found.filter("not first or rows > 1"), "duplicates")
+    repeated = others.filter("first")
+    single = docs.join(others.hint("merge"), _same_document(docs, others), "left_anti")
+    again = docs.join(repeated.hint("merge"), _same_document(docs, repeated), "left_semi")
+    return single.union(again.withColumn("text_digest", text_digest(F.col("text"))).dropDuplicates(["doc_id", "text_digest"]).drop("text_digest"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
