@@ -6,13 +6,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (compression_quality, decontamination, licences, line_duplicates, near_duplicates, packing,
-                          quality_rules, secrets, token_counts, toxicity)
+from tillroll.llm import (compression_quality, decontamination, licences, line_duplicates, manifest, mixing, near_duplicates,
+                          packing, periodic_runs, quality_rules, secrets, token_counts, toxicity)
 from tillroll.llm.labelled import id_remainder, labelled_sample
-from tillroll.llm.tables import read_documents
+from tillroll.llm.tables import read_documents, text_digest, written
+from tillroll.operators import totals_before
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +97,40 @@ def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages that it repeats from earlier ones."""
     return line_duplicates.without_repeated_lines(read_documents(spark, folder)) \
         .select("doc_id", "text", "removed_words", "removed_lines")
+
+
+def source_mix(spark: SparkSession, folder: str, rotation: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
+    """Words that each document gives to a mix as large as the corpus, its sources weighing ``rotation`` in turn."""
+    docs = read_documents(spark, folder)
+    sized = written(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"),
+                                text_digest(F.col("text")).alias("text_digest")), "sizes")
+    sources = totals_before(sized.select("source").distinct(), [F.col("source").asc_nulls_last()], F.lit(1), "place")
+    weight = F.get(F.array(*map(F.lit, rotation)), (F.col("place") % len(rotation)).cast("int"))
+    return mixing.mixed(sized, sources.select("source", weight.alias("weight")), key=("doc_id", "text_digest")) \
+        .select("doc_id", "size", "source_size", "target", "taken")
+
+
+def repeated_pattern_report(docs: DataFrame) -> DataFrame:
+    """The longest run of each document of ``docs`` (``doc_id``, ``text``), with digests of all runs and of what remains."""
+    found = periodic_runs.repeated_patterns(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.withColumn("longest", longest)
+    start, length, period = -F.col("longest.before"), F.col("longest.length"), -F.col("longest.shorter")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"))
+
+
+def manifest_report(docs: DataFrame, found_text: Column) -> DataFrame:
+    """A manifest of ``docs``, and whether each document still belongs to it with ``found_text`` as its text."""
+    def digest(text: Column) -> Column:
+        return manifest.document_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), digest(found_text).alias("found"))
+    folded_root = manifest.folded(F.col("found"), F.col("proof"))
+    return manifest.proofs(leaves).withColumn("folded_root", folded_root).select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -11,6 +11,9 @@ LOWER = (_BYTES + 32 * _UPPER).astype(np.uint8)
 #: Letters, digits and every byte of a non-ASCII character.
 WORD_BYTE = ((_BYTES >= 48) & (_BYTES <= 57)) | _UPPER | ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 128)
 
+#: Every byte but ASCII white space.
+SPACED_BYTE = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
@@ -41,20 +44,31 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of spans of evenly spread 64-bit values; equal spans hash alike wherever they stand."""
-    up, down = _powers_upto(len(values) + 1)
+    return sums_hashes(sequence_sums(values), starts, ends)
+
+
+def sequence_sums(values: np.ndarray) -> np.ndarray:
+    """What ``sums_hashes`` needs of a sequence, to hash its spans again and again."""
+    up, _ = _powers_upto(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=sums[1:])
+    return sums
+
+
+def sums_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    _, down = _powers_upto(len(sums))
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, bounds: np.ndarray,
+               word_byte: np.ndarray = WORD_BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words in ``data``, and the words before each bound.
 
-    A word is a run of letters, digits and non-ASCII characters that no bound
-    between rows cuts.
+    A word is a run of ``word_byte`` (letters, digits and non-ASCII characters
+    unless told otherwise) that no bound between rows cuts.
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = WORD_BYTE[data]
+    inside[1:-1] = word_byte[data]
     first = inside[1:] & ~inside[:-1]
     last = inside[:-1] & ~inside[1:]
     cuts = bounds[1:-1]
