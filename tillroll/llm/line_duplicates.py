@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.batches import arrow_map, text_bytes
-from tillroll.llm.tables import text_digest, written
+from tillroll.llm.tables import free_name, text_digest, written
 from tillroll.llm.words import LOWER, sequence_hashes, span_hashes, word_spans
 
 #: Words of the smallest run that is deleted.
@@ -109,7 +109,8 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
         F.collect_set(F.struct("first", "last")).alias("repeated")), "repeated-runs")
 
     # the list grows with the corpus, so it is joined by a shuffle at every size
-    joined = docs.withColumn("later", name).join(found.hint("merge"), "later", "left").drop("later")
+    later, listed = free_name(docs, "later"), free_name(docs, "repeated")
+    joined = docs.withColumn(later, name).join(found.toDF(later, listed).hint("merge"), later, "left").drop(later)
     schema = T.StructType([*docs.schema.fields, T.StructField("removed_words", T.LongType()), T.StructField("removed_lines", T.LongType())])
 
     columns = docs.columns
@@ -118,7 +119,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
         column = batch.column(text_column)
         data, bounds = text_bytes(column)
         upto, _, counts, before = lines(data, bounds)
-        repeated = batch.column("repeated")
+        repeated = batch.column(listed)
         start = np.repeat(before[:-1], repeated.value_lengths().fill_null(0))
         first, last = (x.to_numpy() for x in repeated.flatten().flatten())
         steps = np.bincount(start + first, minlength=len(upto) + 1) - np.bincount(start + last + 1, minlength=len(upto) + 1)

@@ -7,12 +7,13 @@ register with the probability of the weighted Jaccard similarity.  Registers
 are joined in bands, texts that share a band are compared in full, and links
 of at least 0.8 form classes.
 
-Copies are counted once.  Within a band's bucket all texts are compared with
-the most connected one, the pivot.  Then eight more centres meet the texts of
-other classes there, then 64 and so on, until each bucket holds one class.  So
-any two texts of a bucket have met, are of one class by other links, or can't be
-similar: their sizes differ too much, or their distances from the pivot do (one
-less the similarity is a metric).
+Copies are counted once.  Within a band's bucket all texts are first compared
+with the most connected one, which settles large groups of near copies.  What
+then still shares a bucket with texts of other classes is searched for pairs
+that can reach 0.8 at all: each text's shingles are ordered from rare to
+common, and two similar texts must share one of their first few.  So any two
+texts of a bucket have met, are of one class by other links, or can't be
+similar, and texts that merely share a common passage are never paired.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,12 +148,19 @@ def similarity(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
     return float(shared / (n.sum(dtype=np.int64) + m.sum(dtype=np.int64) - shared))
 
 
+def _rows(column: pa.Array) -> list[memoryview]:
+    """The rows of a binary column without null, uncopied."""
+    _, bounds, data = column.buffers()
+    bounds = np.frombuffer(bounds, np.int32, column.offset + len(column) + 1)[column.offset:].tolist()
+    data = memoryview(data)
+    return [data[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+
+
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with their ``similarity``."""
     def compare(batches):
         for batch in batches:
-            columns = [batch.column(k).to_pylist() for k in range(2, 6)]
-            found = [similarity((h, n), (g, m)) for h, n, g, m in zip(*columns)]
+            found = [similarity((h, n), (g, m)) for h, n, g, m in zip(*map(_rows, batch.columns[2:]))] if batch.num_rows else []
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.float64())], names=["a", "b", "similarity"])
 
     for side in ("a", "b"):
@@ -178,24 +186,65 @@ def classes_of(links: DataFrame) -> DataFrame:
         found = jumped.select("node", "root")
 
 
-def _centres(members: DataFrame, number: int) -> DataFrame:
-    """Up to ``number`` texts of each bucket: the bucket is split by hash, and of each part the text
-    that shares most buckets with others is chosen.  After the first, none is of the bucket's largest
-    class, which the others meet anyway."""
-    degree = members.groupBy("content").agg(F.sum("n").alias("degree"))
-    part = F.pmod(F.xxhash64("content"), F.lit(number)).alias("part")
-    if number > 1:
-        largest = members.groupBy("band").agg(F.mode("class").alias("largest"))
-        members = members.join(largest, "band").filter("class != largest")
-    return members.join(degree, "content").groupBy("band", part) \
-        .agg(F.max(F.struct("degree", "content", "class", "total", "from_pivot")).alias("c")) \
-        .select("band", *[F.col(f"c.{x}").alias(f"centre_{x}") for x in ("content", "class", "total", "from_pivot")])
+def elements(multisets: DataFrame) -> DataFrame:
+    """One row per text and element: the k-th copy of a shingle in a text is an element of its own.
+
+    Columns other than the multiset's ``hashes`` and ``counts`` are kept.
+    """
+    def spread(batch: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, counts = [np.frombuffer(b"".join(_rows(batch.column(c))), t) for c, t in (("hashes", np.uint64), ("counts", np.uint32))]
+        upto = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
+        copy = np.arange(upto[-1]) - np.repeat(upto[:-1], counts)
+        found = mixed(np.repeat(hashes, counts) + copy.astype(np.uint64) * _NEXT).view(np.int64)
+        shingles = np.cumsum([0, *[len(r) // 8 for r in _rows(batch.column("hashes"))]])
+        listed = pa.ListArray.from_arrays(pa.array(upto[shingles].astype(np.int32)), pa.array(found))
+        return pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], listed], names=schema.names)
+
+    def mapped(batches):
+        for batch in batches:
+            for first in range(0, batch.num_rows, 100):
+                yield spread(batch.slice(first, 100))
 
+    kept = [c for c in multisets.columns if c not in ("hashes", "counts")]
+    schema = T.StructType([*[multisets.schema[c] for c in kept], T.StructField("elements", T.ArrayType(T.LongType()))])
+    return multisets.mapInArrow(mapped, schema).select(*kept, F.explode("elements").alias("element"))
 
-def _may_be_similar(threshold: float) -> Column:
-    """Whether a text and a centre can reach ``threshold``, by their sizes and distances from the pivot."""
-    sizes = F.least("total", "centre_total") >= F.greatest("total", "centre_total") * (threshold - 1e-9)
-    return sizes & (F.abs(F.col("from_pivot") - F.col("centre_from_pivot")) <= 1 - threshold + 1e-9)
+
+def similar_candidates(texts: DataFrame, threshold: float = SIMILAR) -> DataFrame:
+    """Pairs (a, b) of texts of different classes, among them all that reach ``threshold``.
+
+    ``texts`` has ``content``, ``class``, ``total`` and the multiset.  Elements
+    are ordered by the number of texts that hold them, those held in one class
+    alone before all others.  Of two similar texts, the first element they
+    share stands so early in both that enough elements follow for the overlap.
+    """
+    listed = written(elements(texts), "elements")
+    shared = listed.groupBy("element").agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high")) \
+        .filter("low < high").select("element", "texts")
+    shared = written(listed.join(shared.hint("merge"), "element"), "shared-elements")
+    rank = F.row_number().over(Window.partitionBy("content").orderBy("texts", "element")) - 1
+    number = F.count("*").over(Window.partitionBy("content"))
+    placed = shared.withColumns({"rank": rank, "number": number}).select(
+        "element", "content", "class", "total", (F.col("total") - F.col("number") + F.col("rank")).alias("place"))
+    # the overlap is at least this share of a text, and of one that isn't larger than its partner
+    of_any, of_smaller = threshold - 1e-9, 2 * threshold / (1 + threshold) - 1e-9
+    placed = written(placed.filter(F.col("place") <= F.col("total") * (1 - of_any)), "prefixes")
+    smaller = placed.filter(F.col("place") <= F.col("total") * (1 - of_smaller)).select(
+        "element", *[F.col(c).alias(f"small_{c}") for c in ("content", "class", "total", "place")])
+    overlap = F.least(F.col("small_total") - F.col("small_place"), F.col("total") - F.col("place"))
+    may_match = (F.col("class") != F.col("small_class")) & (F.col("small_total") >= F.col("total") * of_any) \
+        & (F.struct("small_total", "small_content") < F.struct("total", "content")) \
+        & (overlap >= (F.col("small_total") + F.col("total")) * (of_smaller / 2))
+    matched = smaller.join(placed.hint("merge"), (smaller["element"] == placed["element"]) & may_match)
+    return matched.select(F.least("content", "small_content").alias("a"), F.greatest("content", "small_content").alias("b")).distinct()
+
+
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold texts of several classes."""
+    kind = F.xxhash64("class")
+    several = members.groupBy("band").agg(F.count("*").alias("n"), F.min(kind).alias("low"), F.max(kind).alias("high")) \
+        .filter("low < high").select("band", "n")
+    return members.join(several, "band")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = SIMILAR, id_column: str = "doc_id",
@@ -214,50 +263,26 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILAR, id_column: str
     texts = signed.filter(F.col("content").isNotNull()).groupBy("content").agg(
         F.min(F.struct("doc_id", "text_digest", "total", "bands")).alias("r"))
     texts = written(texts.select("content", "r.*"), "distinct-texts")
-    members = texts.select("content", F.explode("bands").alias("band"), F.col("content").alias("class"), "total",
-                           F.lit(None).cast("double").alias("from_pivot"))
-    links = roots = multisets = met = None
-    number = 1
-    while True:
-        kind = F.xxhash64("class")
-        mixed_buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min(kind).alias("low"), F.max(kind).alias("high")) \
-            .filter("low < high").select("band", "n")
-        members = written(members.join(mixed_buckets, "band"), "bucket-members")
-        if members.isEmpty():
-            break
-        if multisets is None:
-            needed = members.select("content").distinct()
-            chosen = written(texts.join(needed, "content").select("content", "doc_id", "text_digest"), "compared-texts")
-            same = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (docs["text_digest"] == chosen["text_digest"])
-            multisets = written(_multisets(docs.join(chosen.hint("merge"), same).select("content", "text")).dropDuplicates(["content"]), "multisets")
-        centres = written(_centres(members, number), "centres")
-        paired = members.join(centres, "band").filter("class != centre_class")
-        if number > 1:
-            paired = paired.filter(_may_be_similar(threshold))
-        paired = written(paired.select("band", "content", F.least("content", "centre_content").alias("a"),
-                                       F.greatest("content", "centre_content").alias("b")), "bucket-pairs")
-        pairs = paired.select("a", "b").distinct()
-        if met is not None:
-            pairs = pairs.join(met.select("a", "b").hint("merge"), ["a", "b"], "left_anti")
-        found = written(_compared(pairs, multisets), "similarities")
-        met = found if met is None else met.union(found)
-        # A centre has met its whole bucket.  A text linked to it may still be like others there.
-        members = members.join(centres.select("band", F.col("centre_content").alias("content")), ["band", "content"], "left_anti").drop("n")
-        if number == 1:
-            distances = paired.join(found, ["a", "b"]).select("band", "content", (1 - F.col("similarity")).alias("from_pivot"))
-            members = members.drop("from_pivot").join(distances, ["band", "content"])
-        found = found.filter(F.col("similarity") >= threshold)
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            roots = classes_of(links).withColumnRenamed("node", "content")
-            members = members.join(roots, "content", "left").withColumn("class", F.coalesce("root", "class")).drop("root")
-        number *= 8
-
-    if roots is None:
-        named = signed.withColumn("class", F.col("content"))
-    else:
-        named = signed.join(roots, "content", "left") \
-            .withColumn("class", F.coalesce("root", "content"))
+    members = texts.select("content", F.explode("bands").alias("band"), F.col("content").alias("class"))
+    members = written(_mixed_buckets(members), "bucket-members")
+    needed = members.groupBy("content").agg(F.sum("n").alias("degree"))
+    chosen = written(texts.join(needed, "content").select("content", "doc_id", "text_digest", "total", "degree"), "compared-texts")
+    same = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (docs["text_digest"] == chosen["text_digest"])
+    multisets = written(_multisets(docs.join(chosen.hint("merge"), same).select("content", "text")).dropDuplicates(["content"]), "multisets")
+
+    pivots = members.join(chosen, "content").groupBy("band").agg(F.max(F.struct("degree", "content")).alias("pivot"))
+    pairs = members.join(pivots, "band").select("content", "pivot.content").toDF("content", "pivot").filter("content != pivot") \
+        .select(F.least("content", "pivot").alias("a"), F.greatest("content", "pivot").alias("b")).distinct()
+    links = written(_compared(pairs, multisets).filter(F.col("similarity") >= threshold), "pivot-links")
+    roots = classes_of(links).withColumnRenamed("node", "content")
+
+    classed = members.drop("n", "class").join(roots, "content", "left").withColumn("class", F.coalesce("root", "content"))
+    left = _mixed_buckets(classed).select("content", "class").distinct()
+    left = written(left.join(chosen.select("content", "total"), "content").join(multisets.hint("merge"), "content"), "texts-left")
+    more = written(_compared(similar_candidates(left, threshold), multisets).filter(F.col("similarity") >= threshold), "prefix-links")
+    if not more.isEmpty():
+        roots = classes_of(links.union(more)).withColumnRenamed("node", "content")
+    named = signed.join(roots, "content", "left").withColumn("class", F.coalesce("root", "content"))
     named = named.select("doc_id", "text_digest", "class")
     least = named.filter(F.col("class").isNotNull()).groupBy("class").agg(
         F.min(F.struct("doc_id", "text_digest")).alias("least"), F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,10 @@ from tillroll.llm.batches import arrow_map, text_bytes
 
 #: How the tokenizer's vocabulary expects texts to be split.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: What the pattern takes for white space.
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Runs from this length on are encoded apart, as the pattern can't match them at any length.
+LONG_RUN = re.compile(f"[{WHITE_SPACE}]{{10000,}}")
 RULES = ("most", "first", "last")
 
 
@@ -39,7 +44,22 @@ def _encoding(ranks: bytes):
     known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     lengths = np.zeros(max(known.values()) + 1, np.int64)
     lengths[list(known.values())] = [len(token) for token in known]
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens={}), lengths
+    made = [tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=known, special_tokens={}) for p in (PATTERN, r"\s+")]
+    return (*made, lengths)
+
+
+def encoded(text: str, encoding, spaces) -> np.ndarray:
+    """The tokens of a text, however long its runs of white space are.
+
+    The pattern makes one piece of such a run, but leaves its last character to
+    a word that follows.  So the run is encoded apart in the same way.
+    """
+    parts, upto = [], 0
+    for run in LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[upto:run.start()]), spaces.encode_to_numpy(text[run.start():end])]
+        upto = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[upto:])])
 
 
 def owners(lengths: np.ndarray, section_ends: np.ndarray, rule: str = "most") -> np.ndarray:
@@ -60,19 +80,20 @@ def section_tokens(docs: DataFrame, ranks: bytes, rule: str = "most", id_column:
     Returns one row per document row and line: ``doc_id``, ``section`` (from
     0), ``start`` and ``length`` in characters (the line break included),
     ``tokens`` and ``doc_tokens``.  A null or empty text has one empty section.
+    Texts of any length are encoded whole.
     """
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_column].dataType),
                            *[T.StructField(c, T.LongType()) for c in ("section", "start", "length", "tokens", "doc_tokens")]])
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoding, token_lengths = _encoding(ranks)
+        encoding, spaces, token_lengths = _encoding(ranks)
         data, bounds = text_bytes(batch.column("text"))
         characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
         columns: list[list[np.ndarray]] = [[] for _ in range(6)]
         for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
             breaks = np.flatnonzero(data[a:b] == 10) + 1
             ends = breaks if len(breaks) and breaks[-1] == b - a else np.append(breaks, b - a)
-            tokens = encoding.encode_to_numpy(data[a:b].tobytes().decode())
+            tokens = encoded(data[a:b].tobytes().decode(), encoding, spaces)
             counts = np.bincount(owners(token_lengths[tokens], ends, rule), minlength=len(ends))
             edges = characters[a + np.concatenate(([0], ends))]
             each = (np.full(len(ends), row), np.arange(len(ends)), edges[:-1] - edges[0], np.diff(edges), counts,
