@@ -6,7 +6,9 @@ them as Parquet between stages, so a stage can be repeated on its own.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,24 @@ from tillroll.llm.tables import read_documents, text_digest, written
 from tillroll.session import checkpoint_dir
 
 TOXIC = 0.7
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _stage(work: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """Give columns beyond ``COLUMNS`` neutral names while a stage works, so that they can't clash with its own."""
+    @functools.wraps(work)
+    def renamed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        names = {c if c in COLUMNS else f"extra_{k}": c for k, c in enumerate(docs.columns)}
+        result = work(spark, docs.toDF(*names), folder)
+        return result.toDF(*[names.get(c, c) for c in result.columns])
+    return renamed
 
 
 def _same_document(docs: DataFrame, named: DataFrame):
     return docs["doc_id"].eqNullSafe(named["doc_id"]) & (text_digest(docs["text"]) == named["text_digest"])
 
 
+@_stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects.  It learns from the labelled ones."""
     sample = labelled_sample(docs, read_documents(spark, folder, "labels"), "toxic", F.lit(True), 4000, 50_000)
@@ -30,6 +44,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.filter(F.col("score") < TOXIC).select(docs.columns)
 
 
+@_stage
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete passages that an earlier document holds, and documents of which nothing is left."""
     cut = line_duplicates.without_repeated_lines(docs)
@@ -40,6 +55,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return kept.select(docs.columns)
 
 
+@_stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near duplicates, and one row of it if rows repeat its id and text."""
     found = near_duplicates.near_duplicates(docs).groupBy("doc_id", "text_digest").agg(
@@ -51,6 +67,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return single.union(again.withColumn("text_digest", text_digest(F.col("text"))).dropDuplicates(["doc_id", "text_digest"]).drop("text_digest"))
 
 
+@_stage
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     found = decontamination.contamination(docs, read_documents(spark, folder, "benchmark"))
@@ -58,6 +75,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return docs.join(leaked, _same_document(docs, leaked), "left_anti")
 
 
+@_stage
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents that are left into training windows."""
     pieces = packing.token_pieces(docs, packing.read_tokenizer())
