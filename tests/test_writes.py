@@ -52,13 +52,13 @@ def test_merge_rewrites_only_touched_order_ranges(spark, tmp_path):
     t = dt.datetime(2022, 1, 1)
     # Made-up submissions: orders 0-299 in three ranges of 100 ids.
     first = spark.createDataFrame([(i, 3, t) for i in range(300)], "order_id long, ratings int, rated_at timestamp_ntz")
-    store.write(first.withColumn("bucket", F.floor(F.col("order_id") / 100).cast("bigint")),
-                ratings.MERGED_TABLE, partition_by=["bucket"])
+    bucket = F.floor(F.col("order_id") / 100).cast("bigint").alias("bucket")
+    ratings.merged_table(store).publish(first.select("*", bucket))
 
     def files():
-        table = store.read(ratings.MERGED_TABLE, ratings.BUCKETED_SCHEMA)
+        table = ratings.merged_table(store).read()
         found = {}
-        for r in table.select("bucket", F.input_file_name().alias("f")).distinct().collect():
+        for r in table.select(bucket, F.input_file_name().alias("f")).distinct().collect():
             found.setdefault(r["bucket"], set()).add(r["f"])
         return found
 
@@ -75,6 +75,41 @@ def test_merge_rewrites_only_touched_order_ranges(spark, tmp_path):
     assert after[0] != before[0] and 4 in after
 
 
+def test_a_merge_that_stops_half_way_loses_nothing(spark, tmp_path):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from tillroll.sources import TableStore
+    store, t = TableStore(spark, str(tmp_path)), dt.datetime(2022, 1, 1)
+    columns = "order_id long, ratings int, rated_at timestamp_ntz"
+    # Made-up submissions: orders 0-299 in three ranges of 100 ids, then a batch for the first range.
+    ratings.merge_submissions(store, "rated", spark.createDataFrame([(i, 3, t) for i in range(300)], columns), 100)
+    batch = spark.createDataFrame([(5, 5, t + dt.timedelta(days=1)), (50, 1, t)], columns)
+    table = ratings.merged_table(store, "rated")
+    # The files of the new version are there, in part, but readers were not switched to them.
+    batch.limit(1).withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(f"{table.data}/v2-stopped")
+    before = _bag(table.read())
+    assert len(before) == 300
+    merged = ratings.merge_submissions(store, "rated", batch, 100)
+    assert _bag(merged) == before - collections.Counter([(5, 3, t)]) + collections.Counter([(5, 5, t + dt.timedelta(days=1))])
+    assert _bag(ratings.merge_submissions(store, "rated", batch, 100)) == _bag(merged)
+    assert ratings.merge_submissions(store, "rated", batch.limit(0), 100).count() == 300
+
+
+def test_published_snapshots_replace_each_other(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from tillroll.sources import TableStore, VersionedTable
+    rows = spark.range(30).withColumn("part", F.col("id") % 3)
+    parted = VersionedTable(TableStore(spark, str(tmp_path)), "parted", spark.range(1).schema, part="part")
+    assert parted.read().count() == 0
+    parted.publish(rows)
+    parted.publish(rows.where("part = 1 and id < 9"))
+    assert parted.read().count() == 23 and parted.read([1]).count() == 3
+    parted.publish(rows.where("part = 2"), replace=True)
+    assert sorted(r["id"] for r in parted.read().collect()) == list(range(2, 30, 3))
+    parted.publish(rows.limit(0), replace=True)
+    assert parted.read().count() == 0
+
+
 def test_batches_overwrite_and_count_each_report(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     summary = dict(tuple(r) for r in jobs.metrics_batch(spark, folder).collect())

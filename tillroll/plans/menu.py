@@ -1,7 +1,7 @@
 """Menu extension: add a pizza name and its recipe to the catalog tables.
 
-The extended tables live in the job's table store and are written afresh from
-the input tables on every run.  An id that is already there is left as it is,
+The extended tables live in the job's table store and are loaded from the input
+tables on every run, before the new row is appended.  An id that is already there is left as it is,
 so rerunning a change adds nothing.
 """
 
@@ -19,10 +19,11 @@ NEW_PIZZA_NAME = "Supreme"
 
 
 def _extended(store: TableStore, name: str, source: DataFrame, row: DataFrame, schema) -> DataFrame:
-    """Write ``source`` afresh, with ``row`` unless its pizza id is there, and return the table."""
+    """Load ``source``, then append ``row`` unless its pizza id is there, and return the table."""
     columns = schema.fieldNames()
     new = row.join(source.select("pizza_id"), "pizza_id", "left_anti")
-    store.write(source.select(*columns).unionByName(new.select(*columns)), name)
+    store.write(source.select(*columns), name)
+    store.write(new.select(*columns), name, mode="append")
     return store.read(name, schema)
 
 

@@ -17,17 +17,16 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Ti
 
 from tillroll.operators import latest_per_key
 from tillroll.plans.orders import delivered_orders
-from tillroll.session import checkpoint_dir
 from tillroll.sources.store import TableStore
+from tillroll.sources.versions import VersionedTable
 
 RATINGS_TABLE = "runner_rating"
 RATINGS_SCHEMA = StructType([StructField("order_id", LongType()), StructField("ratings", IntegerType())])
 MERGED_TABLE = "runner_rating_latest"
 MERGED_SCHEMA = StructType([StructField("order_id", LongType()), StructField("ratings", IntegerType()),
                             StructField("rated_at", TimestampNTZType())])
-# The merged table is laid out in order-id ranges of this width, one partition per range.
+# The merged table is laid out in order-id ranges of this width, and each range is published by itself.
 BUCKET_WIDTH = 1_000_000
-BUCKETED_SCHEMA = StructType(MERGED_SCHEMA.fields + [StructField("bucket", LongType())])
 MIN_RATING, MAX_RATING = 1, 5
 
 
@@ -63,34 +62,28 @@ def _by_range(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("bucket", "order_id")
 
 
-def read_merged(store: TableStore, table: str = MERGED_TABLE) -> DataFrame:
-    return store.read(table, BUCKETED_SCHEMA).select(*MERGED_SCHEMA.fieldNames())
+def merged_table(store: TableStore, table: str = MERGED_TABLE) -> VersionedTable:
+    return VersionedTable(store, table, MERGED_SCHEMA, part="bucket")
 
 
 def merge_submissions(store: TableStore, table: str, submissions: DataFrame,
                       bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Merge (order_id, ratings, rated_at) submissions into ``table``: update or insert per order.
 
-    The table is partitioned by order-id range.  Only the ranges the
-    submissions touch are read (dynamic partition pruning through a semi
-    join), merged, checkpointed - so the overwrite never reads the files it
-    replaces - and written back with dynamic partition overwrite; every
-    other range keeps its files.  Orders are rated soon after they are
-    placed, so a merge usually touches only the newest ranges.  Re-merging
-    the same submissions leaves the table unchanged.
+    Only the order-id ranges that the submissions touch are read, merged and
+    published anew; every other range keeps its files.  Orders are rated soon
+    after they are placed, so a merge usually touches only the newest ranges.
+    The earlier version of a range stays until the new one is complete, and
+    merging the same submissions again leaves the table unchanged, so a merge
+    can stop at any point and be repeated.
     """
-    winners = latest_per_key(submissions.select(*MERGED_SCHEMA.fieldNames()), "order_id", "rated_at", "ratings")
-    winners = winners.withColumn("bucket", _bucket(bucket_width))
-    touched = winners.select("bucket").distinct()
-    current = store.read(table, BUCKETED_SCHEMA).join(touched, "bucket", "left_semi")
-    merged = latest_per_key(current.select(*MERGED_SCHEMA.fieldNames())
-                            .unionByName(winners.select(*MERGED_SCHEMA.fieldNames())),
-                            "order_id", "rated_at", "ratings")
-    checkpoint_dir(store.spark)
-    materialised = merged.withColumn("bucket", _bucket(bucket_width)).checkpoint(eager=True)
-    (_by_range(materialised.select(*BUCKETED_SCHEMA.fieldNames())).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(store.path(table)))
-    return read_merged(store, table)
+    ratings_table = merged_table(store, table)
+    columns = MERGED_SCHEMA.fieldNames()
+    submissions = submissions.select(*columns)
+    touched = [r["bucket"] for r in submissions.select(_bucket(bucket_width).alias("bucket")).distinct().collect()]
+    merged = latest_per_key(ratings_table.read(touched).unionByName(submissions), "order_id", "rated_at", "ratings")
+    ratings_table.publish(_by_range(merged.select(*columns, _bucket(bucket_width).alias("bucket"))))
+    return ratings_table.read()
 
 
 def upsert_ratings(store: TableStore, ratings: DataFrame, deliveries: DataFrame,
@@ -100,7 +93,7 @@ def upsert_ratings(store: TableStore, ratings: DataFrame, deliveries: DataFrame,
     valid = valid_submissions(ratings, deliveries)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     initial = latest_per_key(valid.where(F.col("rated_at") < cut), "order_id", "rated_at", "ratings")
-    store.write(_by_range(initial.select(*MERGED_SCHEMA.fieldNames()).withColumn("bucket", _bucket(bucket_width))),
-                MERGED_TABLE, partition_by=["bucket"])
+    merged_table(store).publish(_by_range(initial.select(*MERGED_SCHEMA.fieldNames(), _bucket(bucket_width).alias("bucket"))),
+                                replace=True)
     later = valid.where(F.col("rated_at") >= cut)
     return merge_submissions(store, MERGED_TABLE, later, bucket_width)

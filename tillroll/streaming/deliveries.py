@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.rounding import round_ratio
-from tillroll.plans.ratings import BUCKETED_SCHEMA, merge_submissions, read_merged, valid_submissions
+from tillroll.plans.ratings import merge_submissions, merged_table, valid_submissions
 from tillroll.sources.store import TableStore
 from tillroll.streaming.common import batch_sink, read_batches, run_available, unchanged
 
 SUCCESS_TABLE = "deliveries_stream_runner_counts_v1"
-RATINGS_TABLE = "ratings_stream_latest_v2"
+RATINGS_TABLE = "ratings_stream_latest_v3"
 
 
 def runner_success_rate(store: TableStore, stream: DataFrame) -> DataFrame:
@@ -37,12 +37,11 @@ def ratings_upsert(store: TableStore, stream: DataFrame, deliveries: DataFrame)
     """Merge streamed rating submissions into a table with one row per order.
 
     The latest valid submission by rated_at wins, so late and replayed ones
-    change nothing.
+    change nothing.  A batch that stops half-way leaves the table as it was and
+    is merged again on restart.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_submissions(store, RATINGS_TABLE, valid_submissions(batch, deliveries))
 
-    if not store.exists(RATINGS_TABLE):
-        store.create_empty(RATINGS_TABLE, BUCKETED_SCHEMA, partition_by=["bucket"])
     run_available(stream.writeStream.foreachBatch(merge), store, RATINGS_TABLE)
-    return read_merged(store, RATINGS_TABLE)
+    return merged_table(store, RATINGS_TABLE).read()
