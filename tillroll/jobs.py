@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import delivery, ingredients, loyalty, menu, orders, pricing, quality, ratings
+from tillroll.plans import delivery, facts, fleet, ingredients, loyalty, menu, orders, pricing, quality, ratings, tastes
 from tillroll.plans.batches import run_analyses, run_steps
 from tillroll.session import output_root
 from tillroll.sources import TableStore, read_table, read_tables, stream_table
@@ -592,3 +592,51 @@ def stream_ratings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream rating submissions into a per-order latest-rating table."""
     return stream_deliveries.ratings_upsert(store_for(spark, folder), stream_table(spark, folder, "runner_ratings"),
                                             _deliveries(spark, folder))
+
+
+# Planning and analysis across orders -----------------------------------------------------------
+
+def fleet_hourly_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """Most deliveries on the road at one moment of each clock hour."""
+    return fleet.hourly_peak(_deliveries(spark, folder))
+
+
+def delivery_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes from order to doorstep of the latest orders, by a model trained on earlier ones."""
+    return fleet.delivery_time_forecast(store_for(spark, folder), *_lines_deliveries(spark, folder))
+
+
+def order_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the order fact table: one row per order with outcome, rating, revenue and profit."""
+    lines, deliveries = _lines_deliveries(spark, folder)
+    names, ratings_ = read_tables(spark, folder, "pizza_names", "runner_ratings")
+    return facts.build_order_facts(store_for(spark, folder), lines, deliveries, names, ratings_)
+
+
+def reconcile_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Disagreements between lines, deliveries and ratings; orders without any are passed on."""
+    return facts.reconcile_orders(store_for(spark, folder), *_lines_deliveries(spark, folder),
+                                  read_table(spark, folder, "runner_ratings"))
+
+
+def custom_pizza_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each pizza is ordered with the same toppings removed and added."""
+    return facts.custom_pizzas(_lines(spark, folder), read_table(spark, folder, "pizza_toppings"))
+
+
+def menu_item_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Menu products bought together on one visit, with support and lift."""
+    purchases, menu_, _ = _diner(spark, folder)
+    return tastes.menu_item_pairs(purchases, menu_)
+
+
+def member_menu_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five menu products that each member never bought but similar customers buy."""
+    purchases, menu_, members = _diner(spark, folder)
+    return tastes.menu_recommendations(purchases, members, menu_)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every restaurant customer scored from 1 to 5 on recency, frequency and spend."""
+    purchases, menu_, _ = _diner(spark, folder)
+    return tastes.customer_segments(purchases, menu_)
