@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["diner_menu", "diner_members", "diner_purchases", "pizza_toppings", "pizza_names",
+TABLES = ["diner_menu", "diner_members", "diner_purchases", "pizza_toppings", "pizza_topping_costs", "pizza_names",
           "pizza_recipes", "pizza_couriers", "pizza_order_lines", "pizza_deliveries", "runner_ratings"]
 
 

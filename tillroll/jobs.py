@@ -640,3 +640,27 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Every restaurant customer scored from 1 to 5 on recency, frequency and spend."""
     purchases, menu_, _ = _diner(spark, folder)
     return tastes.customer_segments(purchases, menu_)
+
+
+def slow_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per courier and day, delivered orders that took over 45 minutes to the doorstep."""
+    return fleet.slow_deliveries(*_lines_deliveries(spark, folder))
+
+
+def topping_cost_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost of the toppings of delivered pizzas per month and pizza."""
+    _, recipes, toppings = _catalog(spark, folder)
+    return ingredients.cost_by_month(*_lines_deliveries(spark, folder), recipes, toppings,
+                                     read_table(spark, folder, "pizza_topping_costs"))
+
+
+def points_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Points account of every customer: points earned per purchase day and the balance."""
+    purchases, menu_, _ = _diner(spark, folder)
+    return loyalty.points_ledger(purchases, menu_)
+
+
+def menu_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales of each menu product with its share and its previous month."""
+    purchases, menu_, _ = _diner(spark, folder)
+    return tastes.sales_by_month(purchases, menu_)

@@ -41,6 +41,16 @@ def hourly_peak(deliveries: DataFrame) -> DataFrame:
                                                    F.col("peak").cast("bigint").alias("peak"))
 
 
+def slow_deliveries(lines: DataFrame, deliveries: DataFrame, target: int = 45) -> DataFrame:
+    """Per courier and day: delivered orders, those that took over ``target`` minutes to the doorstep, and the slowest."""
+    placed = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    known = deliveries.where(F.col("cancellation").isNull()).dropna(subset=["pickup_time", "duration"])
+    minutes = minutes_crossed("order_time", "pickup_time") + F.col("duration")
+    timed = placed.join(known, "order_id").select("runner_id", F.to_date("pickup_time").alias("day"), minutes.alias("minutes"))
+    return timed.groupBy("runner_id", "day").agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("minutes") > target).alias("breaches"),
+                                                 F.max("minutes").cast("bigint").alias("worst_minutes"))
+
+
 def usable_orders(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Delivered orders whose times and distance are known: ``actual_minutes`` to the doorstep and the features."""
     placed = lines.groupBy("order_id").agg(

@@ -118,6 +118,24 @@ def usage_by_month(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame,
     return _variant_usage(counted, ["month"], recipes, toppings).select("month", "topping_name", "total_qty")
 
 
+def cost_by_month(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame,
+                  costs: DataFrame) -> DataFrame:
+    """What the toppings of delivered pizzas cost, per month of ordering and pizza.
+
+    Portions of toppings without a known cost add nothing and are counted apart.
+    """
+    keys = ["month", "pizza_id"]
+    counted = delivered_lines(lines, deliveries).groupBy(F.trunc(F.to_date("order_time"), "month").alias("month"), *VARIANT) \
+        .agg(F.count(F.lit(1)).alias("_lines")).join(recipes.select("pizza_id", "toppings"), "pizza_id")
+    net = adjust_multiset(counted, keys, "toppings", "extras", "exclusions", dedupe=False, weight="_lines",
+                          id_col="topping_id", qty_col="_qty")
+    costed = net.join(toppings.select("topping_id"), "topping_id", "left_semi").join(costs, "topping_id", "left").groupBy(*keys).agg(
+        F.sum(F.col("unit_cost") * F.col("_qty")).alias("_cost"), F.sum(F.when(F.col("unit_cost").isNull(), F.col("_qty"))).alias("_uncosted"))
+    return counted.groupBy(*keys).agg(F.sum("_lines").cast("bigint").alias("pizzas")).join(costed, keys, "left").select(
+        *keys, "pizzas", F.coalesce("_cost", F.lit(0)).cast("decimal(38,2)").alias("topping_cost"),
+        F.coalesce("_uncosted", F.lit(0)).cast("bigint").alias("uncosted_portions"))
+
+
 def top_extras(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     """How often each known topping is an extra.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillroll.functions.rounding import round_ratio
 from tillroll.operators import totals_before
 from tillroll.operators.baskets import distinct_baskets, item_counts, pair_counts
 from tillroll.session import checkpoint_dir
@@ -34,6 +35,21 @@ def menu_item_pairs(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         (together * total / (F.col("visits_a").cast("double") * F.col("visits_b"))).alias("lift"))
 
 
+def sales_by_month(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Monthly sales of each menu product, its share of the month, and its sales in the month before."""
+    month = F.trunc("order_date", "month").alias("month")
+    sold = purchases.groupBy(month, "product_id").agg(F.count(F.lit(1)).alias("items")).join(menu, "product_id")
+    amount = (F.col("items") * F.col("price")).cast(DecimalType(38, 2))
+    sold = sold.withColumn("amount", amount).withColumn("_cents", (F.col("amount") * 100).cast("bigint"))
+    all_products, product = Window.partitionBy("month"), Window.partitionBy("product_id").orderBy("month")
+    total = F.sum("_cents").over(all_products)
+    follows = F.add_months(F.lag("month").over(product), 1) == F.col("month")
+    return sold.withColumns({"_total": total, "_previous": F.when(follows, F.lag("amount").over(product))}).select(
+        "month", "product_id", "product_name", "items", "amount",
+        F.when(F.col("_total") != 0, round_ratio(F.col("_cents") * 100, F.col("_total"), 2)).alias("share"),
+        F.col("_previous").alias("previous_amount"))
+
+
 def menu_recommendations(purchases: DataFrame, members: DataFrame, menu: DataFrame, most: int = 5) -> DataFrame:
     """Up to ``most`` menu products for each member that they never bought, best first.
 

@@ -20,6 +20,7 @@ DINER_PURCHASES = _schema(("customer_id", StringType()), ("order_date", DateType
                           ("product_id", LongType()))
 
 PIZZA_TOPPINGS = _schema(("topping_id", LongType()), ("topping_name", StringType()))
+PIZZA_TOPPING_COSTS = _schema(("topping_id", LongType()), ("unit_cost", DecimalType(6, 2)))
 PIZZA_NAMES = _schema(("pizza_id", LongType()), ("pizza_name", StringType()))
 PIZZA_RECIPES = _schema(("pizza_id", LongType()), ("toppings", StringType()))
 PIZZA_COURIERS = _schema(("runner_id", LongType()), ("registration_date", DateType()))
@@ -37,6 +38,7 @@ SCHEMAS = {
     "diner_members": DINER_MEMBERS,
     "diner_purchases": DINER_PURCHASES,
     "pizza_toppings": PIZZA_TOPPINGS,
+    "pizza_topping_costs": PIZZA_TOPPING_COSTS,
     "pizza_names": PIZZA_NAMES,
     "pizza_recipes": PIZZA_RECIPES,
     "pizza_couriers": PIZZA_COURIERS,
