@@ -2,35 +2,33 @@
 
 A document's shares of character classes and of its language's commonest words
 are compared with those of all documents of the language by Jensen-Shannon
-distance.  Built-in functions only.
+distance.  Which words those are is counted in the documents themselves.
+Built-in functions only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.decontamination import bound, shingles
+from tillroll.llm.decontamination import bound, shingles, words
 from tillroll.llm.tables import written
 
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 SENTENCE_MARKS = ".,;:!?'\"()"
 
-#: Frequent function words by language.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "is", "that", "for"],
-    "de": ["der", "die", "und", "den", "von", "das", "ist", "nicht"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "est"],
-    "es": ["de", "la", "que", "el", "en", "y", "los", "del"],
-}
+#: Commonest words of a language that are compared.
+COMMON_WORDS = 8
 
 #: Below these lengths the shares of a text say too little to judge it by.
 LEAST_CHARACTERS = 200
 LEAST_WORDS = 50
 #: Greatest distances, from 0 to 1, of a document that is kept.
 FURTHEST_CHARACTERS = 0.3
-FURTHEST_WORDS = 0.5
+FURTHEST_WORDS = 0.2
+#: A short text strays further by chance: this over the root of its words is added to the greatest word distance.
+CHANCE = 2.0
 
 
 def _count_of(text: Column, characters: str) -> Column:
@@ -63,52 +61,61 @@ def repeated_lines(text: Column) -> Column:
     return bound(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept)))
 
 
-def _common_counts(ws: Column, language: Column) -> Column:
-    known = F.array().cast("array<string>")
-    for name, listed in COMMON_WORDS.items():
-        known = F.when(language == name, F.array(*map(F.lit, listed))).otherwise(known)
-    ranks = len(next(iter(COMMON_WORDS.values())))
+def common_words(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
+    """The commonest words of each ``language``, ``common``, in lower case and without punctuation."""
+    counted = docs.select(F.coalesce(docs[language_column].cast("string"), F.lit("")).alias("language"),
+                          F.explode(words(docs[text_column].cast("string"))).alias("word")).groupBy("language", "word").count()
+    # a language's vocabulary is split by hash and only the first few words of each part are compared
+    part = F.pmod(F.xxhash64("word"), F.lit(64)).alias("part")
+    first = counted.select("language", part, F.struct((-F.col("count")).alias("order"), "word").alias("w"))
+    for keys in (["language", "part"], ["language"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("w"))
+        first = first.withColumn("place", place).filter(F.col("place") <= COMMON_WORDS)
+    return first.groupBy("language").agg(F.array_sort(F.collect_list("w")).alias("w")).select("language", F.col("w.word").alias("common"))
 
-    def counts(found: Column) -> Column:
-        def number_of(rank: int) -> Column:
-            return F.size(F.filter(found, lambda r: r == rank))
 
-        return F.array(*map(number_of, range(1, ranks + 1)))
+def _common_counts(ws: Column, common: Column) -> Column:
+    """How often each of the ``common`` words stands in ``ws``, and the number of other words."""
+    def counts(places: Column) -> Column:
+        def number_of(rank: int) -> Column:
+            return F.size(F.filter(places, lambda r: r == rank))
 
-    def ranked(listed: Column) -> Column:
-        places = F.transform(ws, lambda w: F.array_position(listed, w).cast("int"))
-        return bound(F.filter(places, lambda r: r > 0), counts)
+        return F.array(*map(number_of, range(1, COMMON_WORDS + 1)), F.size(ws) - F.size(places))
 
-    return bound(known, ranked)
+    return bound(F.filter(F.transform(ws, lambda w: F.array_position(common, w).cast("int")), lambda r: r > 0), counts)
 
 
 def text_statistics(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
-    """Add to each row the word, symbol and repetition counts of its text, and its two histograms."""
+    """The word, symbol and repetition counts of each row's text, and its two histograms.
+
+    The other columns come along in the struct ``row``.
+    """
+    listed = written(common_words(docs, text_column, language_column), "common-words")
     text = F.coalesce(docs[text_column].cast("string"), F.lit(""))
     language = F.coalesce(docs[language_column].cast("string"), F.lit(""))
+    docs = docs.select(F.struct(*[docs[c] for c in docs.columns if c != text_column]).alias("row"), text.alias("text"), language.alias("language")) \
+        .join(listed, "language", "left")
+    text = F.col("text")
 
     def measured(ws: Column) -> Column:
         return F.struct(
             F.size(ws).cast("long").alias("n_words"),
             F.char_length(F.array_join(ws, "")).cast("long").alias("word_chars"),
-            repeated_words(ws).cast("long").alias("n_repeat_words"),
-            _common_counts(ws, language).alias("common"))
+            repeated_words(ws).cast("long").alias("n_repeat_words"))
 
     counted = docs.select(
-        *[c for c in docs.columns if c != text_column],
-        language.alias("_language"),
-        F.char_length(text).alias("_length"), (F.octet_length(text) - F.char_length(text)).alias("_wide"),
-        _count_of(text, "A-Z").alias("_capitals"), _count_of(text, "0-9").alias("_digits"),
-        _count_of(text, SYMBOLS).cast("long").alias("n_symbols"), _count_of(text, SENTENCE_MARKS).alias("_marks"),
+        "row", "language",
+        F.char_length(text).alias("length"), (F.octet_length(text) - F.char_length(text)).alias("wide"),
+        _count_of(text, "A-Z").alias("capitals"), _count_of(text, "0-9").alias("digits"),
+        _count_of(text, SYMBOLS).cast("long").alias("n_symbols"), _count_of(text, SENTENCE_MARKS).alias("marks"),
         repeated_lines(text).cast("long").alias("n_dup_lines"),
-        bound(F.array_remove(F.split(text, f"[{SPACE}]+"), ""), measured).alias("_w"))
-    classes = [F.col("_capitals"), F.col("_digits"), F.col("n_symbols"), F.col("_marks"),
-               F.col("_length") - F.col("_w.word_chars"), F.col("_wide")]
+        bound(words(text), lambda ws: _common_counts(ws, F.coalesce("common", F.array().cast("array<string>")))).alias("common"),
+        bound(F.array_remove(F.split(text, f"[{SPACE}]+"), ""), measured).alias("w"))
+    classes = [F.col("capitals"), F.col("digits"), F.col("n_symbols"), F.col("marks"), F.col("length") - F.col("w.word_chars"), F.col("wide")]
     return counted.select(
-        *[c for c in counted.columns if not c.startswith("_")], "_w.n_words", "_w.word_chars", "_w.n_repeat_words", "_language",
-        F.array(*[c.cast("double") for c in [*classes, F.greatest(F.col("_length") - sum(classes[1:], classes[0]), F.lit(0))]]).alias("_characters"),
-        F.transform(F.array_append("_w.common", (F.col("_w.n_words") - F.aggregate("_w.common", F.lit(0), lambda a, x: a + x)).cast("int")),
-                    lambda x: x.cast("double")).alias("_common"))
+        "row", "language", "n_symbols", "n_dup_lines", "w.*",
+        F.array(*[c.cast("double") for c in [*classes, F.greatest(F.col("length") - sum(classes[1:], classes[0]), F.lit(0))]]).alias("characters"),
+        F.transform("common", lambda x: x.cast("double")).alias("common"))
 
 
 def shares(counts: Column) -> Column:
@@ -128,25 +135,27 @@ def distance(p: Column, q: Column) -> Column:
 def judged(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """Judge every row by the quality rules.
 
-    The text is replaced by its statistics, ``character_distance`` and
-    ``word_distance`` (null where the text is too short to tell),
+    The text is replaced by its statistics (which also replace columns of
+    their names), ``character_distance`` and ``word_distance`` (null where the
+    text is too short to tell),
     ``base_failed`` (fewer than 50 words, or over half of them in repeated
     three-word windows) and ``kept``.  A null text counts as empty and fails;
     rows without a language are compared with one another.
     """
     found = written(text_statistics(docs, text_column, language_column), "text-statistics")
-    size_of = {"_characters": 7, "_common": 1 + len(next(iter(COMMON_WORDS.values())))}
-    reference = found.groupBy("_language").agg(*[
+    size_of = {"characters": 7, "common": COMMON_WORDS + 1}
+    reference = found.groupBy("language").agg(*[
         F.array(*[F.sum(F.get(shares(F.col(name)), F.lit(k))) for k in range(n)]).alias(f"{name}_all")
         for name, n in size_of.items()])
-    compared = found.join(written(reference, "language-references"), "_language")
-    characters = distance(shares(F.col("_characters")), shares(F.col("_characters_all")))
-    common = distance(shares(F.col("_common")), shares(F.col("_common_all")))
+    compared = found.join(written(reference, "language-references"), "language")
+    characters = distance(shares(F.col("characters")), shares(F.col("characters_all")))
+    common = distance(shares(F.col("common")), shares(F.col("common_all")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     compared = compared.withColumns({
         "character_distance": F.when(F.col("word_chars") >= LEAST_CHARACTERS, characters),
         "word_distance": F.when(F.col("n_words") >= LEAST_WORDS, common), "base_failed": failed})
     far = (F.coalesce("character_distance", F.lit(0.0)) > FURTHEST_CHARACTERS) | \
-        (F.coalesce("word_distance", F.lit(0.0)) > FURTHEST_WORDS)
-    return compared.withColumn("kept", ~F.col("base_failed") & ~far) \
-        .drop("_language", *size_of, *[f"{name}_all" for name in size_of])
+        (F.coalesce("word_distance", F.lit(0.0)) > FURTHEST_WORDS + CHANCE / F.sqrt("n_words"))
+    added = ["n_symbols", "n_dup_lines", "n_words", "word_chars", "n_repeat_words", "character_distance", "word_distance", "base_failed"]
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != text_column and c not in (*added, "kept")]
+    return compared.select(*kept, *added, (~F.col("base_failed") & ~far).alias("kept"))
