@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.decontamination import bound, shingles, words
+from tillroll.llm.decontamination import BETWEEN_WORDS, bound, shingles
 from tillroll.llm.tables import written
 
 SPACE = r"\x20\x09-\x0D"
@@ -64,7 +64,7 @@ def repeated_lines(text: Column) -> Column:
 def common_words(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """The commonest words of each ``language``, ``common``, in lower case and without punctuation."""
     counted = docs.select(F.coalesce(docs[language_column].cast("string"), F.lit("")).alias("language"),
-                          F.explode(words(docs[text_column].cast("string"))).alias("word")).groupBy("language", "word").count()
+                          F.explode(F.split(F.lower(docs[text_column].cast("string")), BETWEEN_WORDS)).alias("word")).filter("word != ''").groupBy("language", "word").count()
     # a language's vocabulary is split by hash and only the first few words of each part are compared
     part = F.pmod(F.xxhash64("word"), F.lit(64)).alias("part")
     first = counted.select("language", part, F.struct((-F.col("count")).alias("order"), "word").alias("w"))
@@ -74,15 +74,26 @@ def common_words(docs: DataFrame, text_column: str = "text", language_column: st
     return first.groupBy("language").agg(F.array_sort(F.collect_list("w")).alias("w")).select("language", F.col("w.word").alias("common"))
 
 
-def _common_counts(ws: Column, common: Column) -> Column:
-    """How often each of the ``common`` words stands in ``ws``, and the number of other words."""
-    def counts(places: Column) -> Column:
+def _common_counts(text: Column, common: Column) -> Column:
+    """How often each of the ``common`` words stands in ``text``, and the number of other words.
+
+    Every word gets a space of its own on either side, so that cutting a word
+    out shortens the text by its length and two.
+    """
+    def without(spaced: Column, cut: Column) -> Column:
+        return F.char_length(spaced) - F.char_length(F.replace(spaced, cut, F.lit("")))
+
+    def counts(spaced: Column) -> Column:
         def number_of(rank: int) -> Column:
-            return F.size(F.filter(places, lambda r: r == rank))
+            word = F.concat(F.lit(" "), F.get(common, F.lit(rank)), F.lit(" "))
+            return F.coalesce((without(spaced, word) / F.char_length(word)).cast("int"), F.lit(0))
 
-        return F.array(*map(number_of, range(1, COMMON_WORDS + 1)), F.size(ws) - F.size(places))
+        total = F.when(F.char_length(spaced) > 2, (without(spaced, F.lit(" ")) / 2).cast("int")).otherwise(F.lit(0))
+        return bound(F.array(*map(number_of, range(COMMON_WORDS))), lambda found: F.array_append(
+            found, total - F.aggregate(found, F.lit(0), lambda a, x: a + x)))
 
-    return bound(F.filter(F.transform(ws, lambda w: F.array_position(common, w).cast("int")), lambda r: r > 0), counts)
+    spaced = F.btrim(F.regexp_replace(F.lower(text), BETWEEN_WORDS, "  "))
+    return bound(F.concat(F.lit(" "), spaced, F.lit(" ")), counts)
 
 
 def text_statistics(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
@@ -109,7 +120,7 @@ def text_statistics(docs: DataFrame, text_column: str = "text", language_column:
         _count_of(text, "A-Z").alias("capitals"), _count_of(text, "0-9").alias("digits"),
         _count_of(text, SYMBOLS).cast("long").alias("n_symbols"), _count_of(text, SENTENCE_MARKS).alias("marks"),
         repeated_lines(text).cast("long").alias("n_dup_lines"),
-        bound(words(text), lambda ws: _common_counts(ws, F.coalesce("common", F.array().cast("array<string>")))).alias("common"),
+        _common_counts(text, F.col("common")).alias("common"),
         bound(F.array_remove(F.split(text, f"[{SPACE}]+"), ""), measured).alias("w"))
     classes = [F.col("capitals"), F.col("digits"), F.col("n_symbols"), F.col("marks"), F.col("length") - F.col("w.word_chars"), F.col("wide")]
     return counted.select(
