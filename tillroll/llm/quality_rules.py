@@ -63,8 +63,9 @@ def repeated_lines(text: Column) -> Column:
 
 def common_words(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """The commonest words of each ``language``, ``common``, in lower case and without punctuation."""
-    counted = docs.select(F.coalesce(docs[language_column].cast("string"), F.lit("")).alias("language"),
-                          F.explode(F.split(F.lower(docs[text_column].cast("string")), BETWEEN_WORDS)).alias("word")).filter("word != ''").groupBy("language", "word").count()
+    language = F.coalesce(docs[language_column].cast("string"), F.lit(""))
+    split = F.split(F.lower(docs[text_column].cast("string")), BETWEEN_WORDS)
+    counted = docs.select(language.alias("language"), F.explode(split).alias("word")).filter("word != ''").groupBy("language", "word").count()
     # a language's vocabulary is split by hash and only the first few words of each part are compared
     part = F.pmod(F.xxhash64("word"), F.lit(64)).alias("part")
     first = counted.select("language", part, F.struct((-F.col("count")).alias("order"), "word").alias("w"))
