@@ -56,7 +56,7 @@ def test_line_deduplication_keeps_clashing_columns(clashing):
     _, docs = clashing
     named = docs.withColumns({"repeated": F.lit("own"), "LATER": F.lit("own")})
     found = line_duplicates.without_repeated_lines(named)
-    assert found.columns == [*named.columns, "removed_words", "removed_lines"]
+    assert found.columns == [*named.columns, "removed_words", "removed_lines", "copied_blocks"]
     assert found.filter("repeated = 'own' and LATER = 'own'").count() == docs.count()
     assert found.filter("removed_words >= 70").count() == 14 + 5  # all but the first with the passage, and the near copies
 

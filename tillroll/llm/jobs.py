@@ -94,9 +94,9 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the passages that it repeats from earlier ones."""
+    """Each document without the passages that it repeats from earlier ones, and where the aligned blocks came from."""
     return line_duplicates.without_repeated_lines(read_documents(spark, folder)) \
-        .select("doc_id", "text", "removed_words", "removed_lines")
+        .select("doc_id", "text", "removed_words", "removed_lines", "copied_blocks")
 
 
 def source_mix(spark: SparkSession, folder: str, rotation: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
