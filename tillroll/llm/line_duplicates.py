@@ -152,8 +152,8 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
     run = T.StructType([T.StructField("doc", doc_type), T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType()),
                         T.StructField("hash", T.LongType()), T.StructField("once", T.BooleanType())])
     runs = written(keyed.mapInArrow(arrow_map(cut, "text"), run), "runs-of-lines")
-    holders = runs.groupBy("hash").agg(F.min(F.struct("doc", "first", "once")).alias("holder"), F.max("doc").alias("latest")) \
-        .filter(F.col("holder.doc") != F.col("latest")).select("hash", "holder")
+    holders = runs.groupBy("hash").agg(F.min(F.struct("doc", "first", "once")).alias("holder"), F.count("*").alias("times")) \
+        .filter("times > 1").select("hash", "holder")
     # written, so that the join deals out both sides anew and can split a run that very many texts hold
     holders = written(holders, "first-holders")
     repeated = runs.join(holders.hint("merge"), "hash").filter(F.col("doc") != F.col("holder.doc"))
