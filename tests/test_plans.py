@@ -5,9 +5,11 @@ from __future__ import annotations
 import collections
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll import jobs
-from tillroll.plans import loyalty
+from tillroll.operators import attach_by_variant, task_count
+from tillroll.plans import loyalty, quality
 from tillroll.sources import read_tables
 
 import inspect
@@ -54,3 +56,12 @@ def test_year_range_reaches_the_scan(spark, data_dir):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(order_date,2023-01-01)" in plan
     assert "LessThanOrEqual(order_date,2023-01-31)" in plan
+
+
+def test_task_count_follows_the_rows(spark):
+    assert [task_count(spark.range(n), spark.range(5), rows_per_task=10) for n in (0, 5, 6, 95)] == [1, 1, 2, 10]
+
+
+def test_validated_ratings_are_not_merged_into_few_tasks(spark, data_dir):
+    ratings, deliveries = read_tables(spark, f"{data_dir}/sf0.001", "runner_ratings", "pizza_deliveries")
+    assert "REPARTITION_BY_NUM" in _plan(quality.classify_ratings(ratings, deliveries))

@@ -19,6 +19,7 @@ from tillroll.operators.ranking import rank_within
 from tillroll.operators.rates import success_rate
 from tillroll.operators.rollup import rollup_then_join
 from tillroll.operators.rules import rule_weighted_sum
+from tillroll.operators.spread import task_count
 from tillroll.operators.totals import totals_before
 from tillroll.operators.variants import attach_by_variant
 
@@ -26,4 +27,4 @@ __all__ = ["asof_anchor", "flag_since_anchor", "extreme_rows", "first_per_group"
            "least_squares", "latest_per_key", "adjust_multiset", "decode_list", "exploded_ids",
            "list_mode", "render_multiset", "date_spine", "period_counts", "rank_within",
            "success_rate", "rollup_then_join", "rule_weighted_sum", "attach_by_variant",
-           "repeat_rows", "totals_before"]
+           "repeat_rows", "task_count", "totals_before"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.tokens import is_integer_token, list_tokens, token_id
-from tillroll.operators import attach_by_variant, repeat_rows
+from tillroll.operators import attach_by_variant, repeat_rows, task_count
 from tillroll.sources.store import TableStore
 
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
@@ -123,23 +123,26 @@ def classify_ratings(ratings: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Reason per submission: unknown_order, not_delivered, out_of_range, duplicate, or NULL.
 
     Of n identical otherwise-valid submissions one is accepted and n-1 are
-    duplicates: valid rows are counted per distinct (order, rating, time) and
-    the n-1 copies are regenerated from the count in bounded chunks, so no
-    group is ever collected into one task or one array.
+    duplicates: rows are counted per distinct (order, rating, time) and reason,
+    and the rejected copies are regenerated from the count in bounded chunks,
+    so no group is ever collected into one array.  Both tables are dealt out by
+    order into tasks of bounded size, which join and count without another
+    shuffle.
     """
+    tasks = task_count(ratings, deliveries)
     status = deliveries.select("order_id", F.lit(True).alias("_exists"), F.col("cancellation").alias("_cancel"))
-    joined = ratings.join(status, "order_id", "left")
+    joined = ratings.repartition(tasks, "order_id").join(status.repartition(tasks, "order_id"), "order_id", "left")
     reason = _first_reason((F.col("_exists").isNull(), "unknown_order"),
                            (F.col("_cancel").isNotNull(), "not_delivered"),
                            (F.col("ratings").isNull() | ~F.col("ratings").between(1, 5), "out_of_range"))
-    first_pass = joined.select(*RATING_COLUMNS, reason.alias("reason"))
-    rejected = first_pass.where(F.col("reason").isNotNull())
-    valid = (first_pass.where(F.col("reason").isNull()).groupBy(*RATING_COLUMNS)
-             .agg(F.count(F.lit(1)).alias("_copies")))
-    accepted = valid.select(*RATING_COLUMNS, F.lit(None).cast("string").alias("reason"))
-    extra_copies = valid.select(*RATING_COLUMNS, (F.col("_copies") - F.lit(1)).alias("_extra"))
-    duplicates = repeat_rows(extra_copies, "_extra").withColumn("reason", F.lit("duplicate"))
-    return rejected.unionByName(accepted).unionByName(duplicates)
+    counted = (joined.select(*RATING_COLUMNS, reason.alias("_reason")).groupBy(*RATING_COLUMNS, "_reason")
+               .agg(F.count(F.lit(1)).alias("_copies")))
+    valid = F.col("_reason").isNull()
+    accepted = counted.where(valid).select(*RATING_COLUMNS, F.lit(None).cast("string").alias("reason"))
+    # The reason is never NULL here, so a reader of accepted rows skips this part, and one of rejected rows the other.
+    rejected = counted.select(*RATING_COLUMNS, F.coalesce("_reason", F.lit("duplicate")).alias("reason"),
+                              F.when(valid, F.col("_copies") - 1).otherwise(F.col("_copies")).alias("_rejected"))
+    return accepted.unionByName(repeat_rows(rejected, "_rejected"))
 
 
 def validate_ratings(store: TableStore, ratings: DataFrame, deliveries: DataFrame) -> DataFrame:
