@@ -65,3 +65,19 @@ def test_task_count_follows_the_rows(spark):
 def test_validated_ratings_are_not_merged_into_few_tasks(spark, data_dir):
     ratings, deliveries = read_tables(spark, f"{data_dir}/sf0.001", "runner_ratings", "pizza_deliveries")
     assert "REPARTITION_BY_NUM" in _plan(quality.classify_ratings(ratings, deliveries))
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lines_are_not_sorted_to_attach_a_lookup(spark, no_broadcast):
+    lines = spark.createDataFrame([(1, "a"), (2, None)], "id int, list string")
+    lookup = spark.createDataFrame([("a", "A")], "list string, text string")
+    attached = attach_by_variant(lines, lookup, ["list"], F.col("list").isNotNull())
+    assert "Sort" not in _plan(attached)
+    assert sorted(map(tuple, attached.collect())) == [(1, "a", "A"), (2, None, None)]

@@ -13,13 +13,14 @@ def attach_by_variant(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], c
 
     ``changed`` marks the rows that can match.  Only they are joined; the
     others, often one hot variant, get NULL lookup columns and never enter a
-    shuffle.  Spark broadcasts the lookup if its measured size allows, and
-    otherwise splits common variants as skewed partitions.
+    shuffle.  Tasks keep their part of the lookup in memory and stream the
+    rows past it, so rows are never sorted; Spark splits common variants as
+    skewed partitions.
     """
     renamed = lookup.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                             *[c for c in lookup.columns if c not in keys])
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
-    matched = rows.where(changed).join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
+    matched = rows.where(changed).join(renamed.hint("shuffle_hash"), cond, "left").drop(*[f"_k_{k}" for k in keys])
     unmatched = rows.where(~changed)
     for c in lookup.columns:
         if c not in keys:
