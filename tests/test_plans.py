@@ -81,3 +81,8 @@ def test_lines_are_not_sorted_to_attach_a_lookup(spark, no_broadcast):
     attached = attach_by_variant(lines, lookup, ["list"], F.col("list").isNotNull())
     assert "Sort" not in _plan(attached)
     assert sorted(map(tuple, attached.collect())) == [(1, "a", "A"), (2, None, None)]
+
+
+def test_lines_are_not_shuffled_by_pizza_for_ingredient_lists(spark, data_dir, no_broadcast):
+    plan = _plan(jobs.ingredient_lists(spark, f"{data_dir}/sf0.001"))
+    assert "BroadcastHashJoin [pizza_id" in plan

@@ -79,7 +79,8 @@ def ingredient_lists(lines: DataFrame, recipes: DataFrame, names: DataFrame, top
     changed lines where nothing stays positive, list every recipe token.
     """
     defaults = _default_lists(recipes, names, toppings)
-    catalogued = lines.join(defaults, "pizza_id")
+    # A shuffle by pizza would leave most lines to the tasks of a few pizzas.
+    catalogued = lines.join(F.broadcast(defaults), "pizza_id")
     variants = (catalogued.where(~_unchanged()).select(*VARIANT).distinct()
                 .join(recipes.select("pizza_id", "toppings"), "pizza_id"))
     net = adjust_multiset(variants, VARIANT, "toppings", "extras", "exclusions", dedupe=True,
