@@ -86,3 +86,8 @@ def test_lines_are_not_sorted_to_attach_a_lookup(spark, no_broadcast):
 def test_lines_are_not_shuffled_by_pizza_for_ingredient_lists(spark, data_dir, no_broadcast):
     plan = _plan(jobs.ingredient_lists(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin [pizza_id" in plan
+
+
+def test_customer_days_are_not_merged_into_few_tasks(spark, data_dir):
+    plan = _plan(jobs.customer_profile(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("REPARTITION_BY_NUM") >= 2

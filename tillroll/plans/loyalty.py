@@ -6,8 +6,8 @@ spaces matter).
 
 One customer can hold a large share of all purchases.  Joins with the
 members table therefore never take raw purchase rows: purchases are first
-counted per (customer, date, product) - partial aggregation collapses the
-hot customer map-side - and row-level reports join back on
+counted per (customer, date, product), dealt out by customer and date into
+tasks of bounded size, and row-level reports join back on
 (customer, date), which spreads any customer over their purchase days.
 Per-customer extremes and ranks are aggregates or windows over those
 day-level rows, bounded by the calendar, not by data volume.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.operators import (asof_anchor, extreme_rows, first_per_group, flag_since_anchor,
-                                rule_weighted_sum)
+                                rule_weighted_sum, task_count)
 
 MONEY = DecimalType(38, 2)
 # Points per currency unit, and the doubled rate for the named product.
@@ -38,9 +38,13 @@ def _menu_prices(menu: DataFrame) -> DataFrame:
     return menu.select("product_id", "product_name", "price")
 
 
-def _daily_items(purchases: DataFrame) -> DataFrame:
-    """Purchases counted per (customer, date, product): ``_n`` identical rows."""
-    return purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("_n"))
+def _daily_items(purchases: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Purchases counted per (customer, date, product): ``_n`` identical rows.
+
+    One task holds all rows of a customer's day, so sums per day need no other shuffle.
+    """
+    dealt = purchases.repartition(tasks or task_count(purchases), "customer_id", "order_date")
+    return dealt.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("_n"))
 
 
 def total_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -194,16 +198,21 @@ def customer_profile(purchases: DataFrame, menu: DataFrame, members: DataFrame)
     """One row per purchasing customer: spend, visit days, points and membership.
 
     Purchases are reduced to (customer, date, product) counts, priced and
-    flagged, summed per (customer, date), and then per customer - two
-    aggregations whose inputs shrink at every step.
+    summed per (customer, date).  Only these days are dealt out by customer,
+    flagged and summed again, so a busy customer takes no more room than the
+    calendar has days.
     """
-    priced = (_daily_items(purchases).join(_menu_prices(menu), "product_id", "left")
-              .join(members.select("customer_id", "join_date"), "customer_id", "left"))
+    tasks = task_count(purchases)
+    priced = _daily_items(purchases, tasks).join(_menu_prices(menu), "product_id", "left")
     rate = F.when(F.col("product_name") == F.lit(BONUS_PRODUCT_NAME), F.lit(BONUS_RATE)) \
         .otherwise(F.lit(BASE_RATE))
-    per_day = priced.groupBy("customer_id", "order_date", "join_date").agg(
+    per_day = priced.groupBy("customer_id", "order_date").agg(
         F.sum(F.col("price") * F.col("_n")).alias("_spend"),
         F.sum(F.col("price") * rate * F.col("_n")).alias("_points"))
+    joined = members.select("customer_id", "join_date").repartition(tasks, "customer_id")
+    per_day = (per_day.repartition(tasks, "customer_id").join(joined, "customer_id", "left")
+               .groupBy("customer_id", "order_date", "join_date")
+               .agg(F.sum("_spend").alias("_spend"), F.sum("_points").alias("_points")))
     before = F.col("join_date").isNotNull() & (F.col("order_date") < F.col("join_date"))
     return (per_day.groupBy("customer_id").agg(
         F.sum("_spend").cast(MONEY).alias("total_amount"),
