@@ -91,3 +91,9 @@ def test_lines_are_not_shuffled_by_pizza_for_ingredient_lists(spark, data_dir, n
 def test_customer_days_are_not_merged_into_few_tasks(spark, data_dir):
     plan = _plan(jobs.customer_profile(spark, f"{data_dir}/sf0.001"))
     assert plan.count("REPARTITION_BY_NUM") >= 2
+
+
+def test_ledger_days_are_not_merged_into_few_tasks(spark, data_dir):
+    plan = _plan(jobs.points_ledger(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("REPARTITION_BY_NUM") == 2
+    assert "ENSURE_REQUIREMENTS" not in plan

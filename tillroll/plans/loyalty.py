@@ -132,12 +132,14 @@ def points(purchases: DataFrame, menu: DataFrame, bonus_name: str = BONUS_PRODUC
 
 def points_ledger(purchases: DataFrame, menu: DataFrame, bonus_name: str = BONUS_PRODUCT_NAME) -> DataFrame:
     """Points that each customer earned per purchase day, and the balance after it."""
-    priced = _daily_items(purchases).join(_menu_prices(menu), "product_id", "left").withColumn("_amount", F.col("price") * F.col("_n"))
+    tasks = task_count(purchases)
+    priced = _daily_items(purchases, tasks).join(_menu_prices(menu), "product_id", "left") \
+        .withColumn("_amount", F.col("price") * F.col("_n"))
     earned = rule_weighted_sum(priced, ["customer_id", "order_date"], "_amount",
                                [(F.col("product_name") == F.lit(bonus_name), BONUS_RATE)], BASE_RATE, "_points")
     upto = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
     day = earned.select("customer_id", "order_date", F.coalesce("_points", F.lit(0)).cast(MONEY).alias("points_earned"))
-    return day.withColumn("balance", F.sum("points_earned").over(upto).cast(MONEY))
+    return day.repartition(tasks, "customer_id").withColumn("balance", F.sum("points_earned").over(upto).cast(MONEY))
 
 
 def _promo_points(member_purchases: DataFrame, menu: DataFrame) -> DataFrame:
