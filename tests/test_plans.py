@@ -97,3 +97,10 @@ def test_ledger_days_are_not_merged_into_few_tasks(spark, data_dir):
     plan = _plan(jobs.points_ledger(spark, f"{data_dir}/sf0.001"))
     assert plan.count("REPARTITION_BY_NUM") == 2
     assert "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_recommendations_are_scored_and_ranked_without_a_shuffle_of_scores(spark, data_dir):
+    plan = _plan(jobs.member_menu_recommendations(spark, f"{data_dir}/sf0.001"))
+    scored = plan[plan.index("sum(similarity"):]
+    assert "REPARTITION_BY_NUM" in scored
+    assert "ENSURE_REQUIREMENTS" not in scored[:scored.index("REPARTITION_BY_NUM")]

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.functions.rounding import round_ratio
-from tillroll.operators import totals_before
+from tillroll.operators import task_count, totals_before
 from tillroll.operators.baskets import distinct_baskets, item_counts, pair_counts
 from tillroll.session import checkpoint_dir
 
 
+# Members that one task scores: it holds a score for each of them and each product.
+MEMBERS_PER_TASK = 1_000
+
+
 def _on_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return purchases.join(menu.select("product_id"), "product_id", "left_semi")
 
@@ -56,7 +60,8 @@ def menu_recommendations(purchases: DataFrame, members: DataFrame, menu: DataFra
     Two products are similar if many customers bought both: the cosine of
     their buyers.  A product scores the sum of its similarities to all that
     the member bought.  Members with equal product sets get equal lists, so
-    each set is scored once.
+    each set is scored once.  Tasks hold whole members, few enough for their
+    scores to be summed in memory and ranked without a shuffle.
     """
     checkpoint_dir(purchases.sparkSession)
     bought = _on_menu(purchases, menu).groupBy("customer_id").agg(F.array_sort(F.collect_set("product_id")).alias("items")).checkpoint()
@@ -65,18 +70,19 @@ def menu_recommendations(purchases: DataFrame, members: DataFrame, menu: DataFra
     a, b = buyers.toDF("a", "buyers_a"), buyers.toDF("b", "buyers_b")
     pairs = pair_counts(sets).join(a, "a").join(b, "b").withColumn(
         "similarity", F.col("baskets") / F.sqrt(F.col("buyers_a").cast("double") * F.col("buyers_b")))
-    both_ways = pairs.select("a", "b", "similarity").union(pairs.select("b", "a", "similarity"))
-    similar = both_ways.groupBy("a").agg(F.collect_list(F.struct("b", "similarity")).alias("similar"))
+    # each product is also paired with itself, to tell what a member already bought
+    itself = buyers.select(F.col("item").alias("a"), F.col("item").alias("b"), F.lit(0.0).alias("similarity"))
+    similar = pairs.select("a", "b", "similarity").union(pairs.select("b", "a", "similarity")).union(itself).checkpoint()
 
     own = bought.join(members.select("customer_id"), "customer_id", "left_semi")
-    # one member stands for all with the same set
-    wanted = own.groupBy("items").agg(F.min("customer_id").alias("like"))
-    scores = wanted.select("like", "items", F.explode("items").alias("a")).join(similar, "a") \
-        .select("like", F.inline(F.filter("similar", lambda s: ~F.array_contains("items", s["b"])))) \
-        .groupBy("like", "b").agg(F.sum("similarity").alias("score"))
+    # the checkpoint keeps the numbers of the sets
+    wanted = own.select("items").distinct().withColumn("set", F.monotonically_increasing_id()).checkpoint()
+    dealt = wanted.repartition(task_count(wanted, rows_per_task=MEMBERS_PER_TASK), "set")
+    scores = dealt.select("set", F.explode("items").alias("a")).join(F.broadcast(similar), "a") \
+        .groupBy("set", "b").agg(F.sum("similarity").alias("score"), F.max(F.col("a") == F.col("b")).alias("owned")).where(~F.col("owned"))
     # sums of equal parts can differ in their last digits, so those don't decide the order
     ranked = F.array_sort(F.collect_list(F.struct((-F.round("score", 10)).alias("order"), F.col("b").alias("product_id"), "score")))
-    best = scores.groupBy("like").agg(F.slice(ranked, 1, most).alias("best")).join(wanted, "like").select("items", "best")
+    best = scores.groupBy("set").agg(F.slice(ranked, 1, most).alias("best")).join(wanted, "set").select("items", "best")
     return own.join(best, "items").select("customer_id", F.posexplode("best").alias("position", "product")).select(
         "customer_id", (F.col("position") + 1).cast("int").alias("position"), "product.product_id", "product.score")
 
